@@ -46,3 +46,18 @@ def conform_zones(raw: DataFrame) -> DataFrame:
         F.col("borough").cast("string").alias("borough"),
         F.col("the_geom").cast("string").alias("geometry"),
     )
+
+
+# Reference SQL (DuckDB): the trips table view of every raw record.
+TRIPS_FROM_RECORDS_SQL = """
+SELECT CAST(VendorID AS INTEGER) AS vendor_id, CAST(PULocationID AS INTEGER) AS pickup_zone_id,
+       CAST(DOLocationID AS INTEGER) AS dropoff_zone_id, CAST(RatecodeID AS DOUBLE) AS rate_code_id,
+       CAST(payment_type AS INTEGER) AS payment_type, tpep_dropoff_datetime AS dropoff_datetime,
+       tpep_pickup_datetime AS pickup_datetime, trip_distance, passenger_count, total_amount,
+       file_month AS partition_date
+FROM trip_records
+"""
+
+ZONES_FROM_SHAPES_SQL = """
+SELECT CAST(LocationID AS INTEGER) AS zone_id, zone, borough, the_geom AS geometry FROM zone_shapes
+"""

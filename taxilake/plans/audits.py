@@ -135,3 +135,69 @@ def approx_amount_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataF
 
 def approx_amount_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_amount_quantiles(read_table(spark, data_dir, "trip_records"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+FILE_MONTH_TOTALS_SQL = """
+SELECT file_month AS partition_date, COUNT(*) AS num_rows, MIN(tpep_pickup_datetime) AS first_pickup,
+       MAX(tpep_pickup_datetime) AS last_pickup, SUM(total_amount) AS total_amount
+FROM trip_records GROUP BY 1
+"""
+
+PICKUP_MONTH_TOTALS_SQL = """
+SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, COUNT(*) AS num_trips,
+       SUM(passenger_count) AS passenger_count, SUM(trip_distance) AS trip_distance,
+       SUM(total_amount) AS total_amount
+FROM trip_records GROUP BY 1
+"""
+
+LATE_PICKUP_AUDIT_SQL = """
+WITH c AS (
+  SELECT file_month,
+         CASE WHEN tpep_pickup_datetime < TIMESTAMP '2023-01-01' OR tpep_pickup_datetime >= TIMESTAMP '2024-04-01'
+                THEN 'outside'
+              WHEN tpep_pickup_datetime >= CAST(strptime(file_month || '-01', '%Y-%m-%d') AS TIMESTAMP)
+               AND tpep_pickup_datetime < CAST(strptime(file_month || '-01', '%Y-%m-%d') AS TIMESTAMP) + INTERVAL 1 MONTH
+                THEN 'in'
+              WHEN tpep_pickup_datetime < CAST(strptime(file_month || '-01', '%Y-%m-%d') AS TIMESTAMP) THEN 'before'
+              ELSE 'after' END AS cls
+  FROM trip_records)
+SELECT file_month, COUNT(*) FILTER (WHERE cls = 'in') AS in_month,
+       COUNT(*) FILTER (WHERE cls = 'before') AS before_month,
+       COUNT(*) FILTER (WHERE cls = 'after') AS after_month,
+       COUNT(*) FILTER (WHERE cls = 'outside') AS outside_calendar
+FROM c GROUP BY 1
+"""
+
+DUPLICATE_TRIP_ROWS_SQL = """
+WITH g AS (SELECT file_month, COUNT(*) AS copies FROM trip_records
+           GROUP BY VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
+                    RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount,
+                    tip_amount, total_amount, congestion_surcharge, file_month)
+SELECT file_month, CAST(SUM(copies) AS BIGINT) AS num_rows, COUNT(*) FILTER (WHERE copies >= 2) AS repeated_groups,
+       CAST(SUM(copies) - COUNT(*) AS BIGINT) AS extra_rows
+FROM g GROUP BY 1
+"""
+
+TRIP_QUALITY_PROFILE_SQL = """
+SELECT file_month, COUNT(*) AS num_rows,
+       COUNT(*) FILTER (WHERE PULocationID IS NULL) AS null_pickup_zone,
+       COUNT(*) FILTER (WHERE passenger_count IS NULL) AS null_passenger_count,
+       COUNT(*) FILTER (WHERE trip_distance = 0) AS zero_distance,
+       COUNT(*) FILTER (WHERE total_amount < 0) AS negative_total,
+       COUNT(*) FILTER (WHERE tpep_dropoff_datetime < tpep_pickup_datetime) AS dropoff_before_pickup,
+       COUNT(*) FILTER (WHERE NOT (tpep_pickup_datetime >= CAST(strptime(file_month || '-01', '%Y-%m-%d') AS TIMESTAMP)
+             AND tpep_pickup_datetime < CAST(strptime(file_month || '-01', '%Y-%m-%d') AS TIMESTAMP) + INTERVAL 1 MONTH))
+         AS pickup_outside_month
+FROM trip_records GROUP BY 1
+"""
+
+ZONE_TRIP_DURATION_STATS_SQL = """
+WITH d AS (SELECT PULocationID AS pickup_zone_id,
+                  date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) AS d
+           FROM trip_records WHERE PULocationID IS NOT NULL)
+SELECT pickup_zone_id, COUNT(*) AS num_trips, AVG(d) AS mean_duration_s,
+       CAST(MIN(d) AS BIGINT) AS min_duration_s, CAST(MAX(d) AS BIGINT) AS max_duration_s
+FROM d GROUP BY 1
+"""

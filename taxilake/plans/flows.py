@@ -103,3 +103,34 @@ def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10)
 
 def zone_flow_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_flow_rank(load_trips(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+ZONE_PAIR_FLOWS_SQL = """
+SELECT PULocationID AS pickup_zone_id, DOLocationID AS dropoff_zone_id, COUNT(*) AS num_trips,
+       SUM(total_amount) AS total_amount
+FROM trip_records GROUP BY 1, 2
+"""
+
+BOROUGH_PAIR_FLOWS_SQL = """
+SELECT p.borough AS pickup_borough, d.borough AS dropoff_borough, COUNT(*) AS num_trips
+FROM trip_records t
+LEFT JOIN zone_shapes p ON t.PULocationID = p.LocationID
+LEFT JOIN zone_shapes d ON t.DOLocationID = d.LocationID
+GROUP BY 1, 2
+"""
+
+TOP_ZONE_PAIRS_SQL = """
+WITH c AS (SELECT PULocationID AS pickup_zone_id, DOLocationID AS dropoff_zone_id, COUNT(*) AS num_trips
+           FROM trip_records WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT CAST(ROW_NUMBER() OVER (ORDER BY num_trips DESC, pickup_zone_id, dropoff_zone_id) AS INTEGER) AS rank, *
+      FROM c)
+SELECT rank, pickup_zone_id, dropoff_zone_id, num_trips FROM r WHERE rank <= 20
+"""
+
+APPROX_TOP_ZONE_PAIRS_SQL = """
+WITH c AS (SELECT PULocationID AS pickup_zone_id, DOLocationID AS dropoff_zone_id, COUNT(*) AS est_trips
+           FROM trip_records WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM c WHERE est_trips >= 0.01 * (SELECT SUM(est_trips) FROM c)
+"""

@@ -43,3 +43,26 @@ def latest_landings(landed: DataFrame) -> DataFrame:
 
 def latest_landings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_landings(read_table(spark, data_dir, "landed_files"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+STALE_TRIP_MONTHS_SQL = """
+WITH l AS (SELECT feed, fetched_month, MAX(landed_at) AS last_landed_at FROM landed_files
+           WHERE fetched_month IN (SELECT strftime(m, '%Y-%m') FROM range(TIMESTAMP '2023-01-01',
+                                   TIMESTAMP '2024-04-01', INTERVAL 1 MONTH) r(m))
+           GROUP BY 1, 2),
+s AS (SELECT feed, fetched_month, MAX(loaded_at) AS last_loaded_at FROM trip_loads
+      WHERE status = 'success' GROUP BY 1, 2)
+SELECT l.feed, l.fetched_month, l.last_landed_at, s.last_loaded_at
+FROM l LEFT JOIN s USING (feed, fetched_month)
+WHERE s.last_loaded_at IS NULL OR l.last_landed_at > s.last_loaded_at
+"""
+
+LATEST_LANDINGS_SQL = """
+SELECT feed, fetched_month, COUNT(*) AS attempts, COUNT(*) FILTER (WHERE http_status <> 200) AS failures,
+       arg_max(landed_at, (landed_at, landing_id)) AS last_landed_at,
+       arg_max(http_status, (landed_at, landing_id)) AS last_status,
+       arg_max(size_bytes, (landed_at, landing_id)) AS last_size_bytes
+FROM landed_files GROUP BY 1, 2
+"""

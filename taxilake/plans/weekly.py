@@ -225,3 +225,77 @@ def store_weekly_totals(trips: DataFrame, path: str) -> None:
     """Write the full weekly totals table partitioned by ``week_key`` (the Tuesday label's date)."""
     keyed = weekly_totals(trips).withColumn("week_key", F.date_format("period", "yyyy-MM-dd"))
     write_metric_table(keyed, path, partition_by="week_key")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+_PERIOD = "CAST(CAST(date_trunc('week', tpep_pickup_datetime) AS DATE) + 1 AS TIMESTAMP)"
+
+WEEKLY_TOTALS_ALL_SQL = f"""
+WITH w AS (SELECT {_PERIOD} AS period, COUNT(*) AS num_trips, SUM(passenger_count) AS passenger_count,
+                  SUM(trip_distance) AS trip_distance, SUM(total_amount) AS total_amount
+           FROM trip_records GROUP BY 1)
+SELECT period, num_trips, passenger_count, trip_distance, total_amount,
+       CAST(weekofyear(period) AS BIGINT) AS week_number, CAST(year(period) AS BIGINT) AS year
+FROM w
+"""
+
+TRIPS_BY_WEEK_SQL = f"""
+WITH keys AS (SELECT CAST(k AS DATE) AS k FROM range(DATE '2023-01-01', DATE '2024-03-25', INTERVAL 7 DAY) r(k)),
+w AS (SELECT CAST(keys.k + 2 AS TIMESTAMP) AS period, COUNT(*) AS num_trips,
+             SUM(passenger_count) AS passenger_count, SUM(trip_distance) AS trip_distance,
+             SUM(total_amount) AS total_amount
+      FROM trip_records t JOIN keys
+        ON t.tpep_pickup_datetime >= CAST(keys.k + 1 AS TIMESTAMP)
+       AND t.tpep_pickup_datetime < CAST(keys.k + 8 AS TIMESTAMP)
+      GROUP BY 1)
+SELECT period, num_trips, passenger_count, trip_distance, total_amount,
+       CAST(weekofyear(period) AS BIGINT) AS week_number, CAST(year(period) AS BIGINT) AS year
+FROM w ORDER BY period
+"""
+
+WEEKLY_TOTALS_BY_BOROUGH_SQL = f"""
+SELECT {_PERIOD} AS period, z.borough AS pickup_borough, COUNT(*) AS num_trips,
+       SUM(passenger_count) AS passenger_count, SUM(trip_distance) AS trip_distance,
+       SUM(total_amount) AS total_amount
+FROM trip_records t LEFT JOIN zone_shapes z ON t.PULocationID = z.LocationID
+GROUP BY 1, 2
+"""
+
+WEEKLY_PAYMENT_MIX_SQL = f"""
+SELECT {_PERIOD} AS period, CAST(payment_type AS INTEGER) AS payment_type, COUNT(*) AS num_trips,
+       SUM(total_amount) AS total_amount
+FROM trip_records GROUP BY 1, 2
+"""
+
+WEEKLY_ZONE_COUNTS_SQL = f"""
+SELECT {_PERIOD} AS period, PULocationID AS pickup_zone_id, COUNT(*) AS num_trips
+FROM trip_records GROUP BY 1, 2
+"""
+
+TOP_ZONES_PER_WEEK_SQL = f"""
+WITH c AS (SELECT {_PERIOD} AS period, PULocationID AS pickup_zone_id, COUNT(*) AS num_trips
+           FROM trip_records WHERE PULocationID IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY period ORDER BY num_trips DESC, pickup_zone_id)
+                     AS INTEGER) AS rank FROM c)
+SELECT period, rank, pickup_zone_id, num_trips FROM r WHERE rank <= 10
+"""
+
+WEEK_OVER_WEEK_CHANGE_SQL = f"""
+WITH w AS (SELECT {_PERIOD} AS period, COUNT(*) AS num_trips FROM trip_records GROUP BY 1)
+SELECT a.period, a.num_trips, b.num_trips AS prev_num_trips, a.num_trips - b.num_trips AS change
+FROM w a LEFT JOIN w b ON b.period = a.period - INTERVAL 7 DAY
+"""
+
+CUMULATIVE_WEEKLY_TRIPS_SQL = f"""
+WITH w AS (SELECT {_PERIOD} AS period, COUNT(*) AS num_trips FROM trip_records GROUP BY 1)
+SELECT period, num_trips,
+       CAST(SUM(num_trips) OVER (ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+         AS running_trips
+FROM w
+"""
+
+AFFECTED_WEEKS_AFTER_RELOAD_SQL = f"""
+SELECT DISTINCT {_PERIOD} AS period FROM trip_records
+WHERE file_month = (SELECT MAX(file_month) FROM trip_records)
+"""

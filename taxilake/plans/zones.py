@@ -148,3 +148,42 @@ def unmatched_pickup_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def unmatched_pickup_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_pickup_zones(load_trips(spark, data_dir), load_zones(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+
+TRIPS_BY_ZONE_SQL = """
+SELECT z.zone, z.borough, z.the_geom AS geometry, COUNT(*) AS num_trips
+FROM trip_records t JOIN zone_shapes z ON t.PULocationID = z.LocationID
+WHERE z.borough = 'Manhattan' AND z.the_geom IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+TRIPS_BY_ZONE_ALL_BOROUGHS_SQL = """
+SELECT z.zone, z.borough, z.the_geom AS geometry, COUNT(*) AS num_trips
+FROM trip_records t JOIN zone_shapes z ON t.PULocationID = z.LocationID
+WHERE z.the_geom IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+DUPLICATE_ZONE_IDS_SQL = """
+SELECT LocationID AS zone_id, COUNT(*) AS n_rows,
+       list_sort(list_distinct(list(zone))) AS zones,
+       list_sort(list_distinct(list(borough))) AS boroughs
+FROM zone_shapes GROUP BY 1 HAVING COUNT(*) >= 2
+"""
+
+ZONE_RANK_BY_BOROUGH_SQL = """
+WITH c AS (SELECT PULocationID AS id, COUNT(*) AS n FROM trip_records GROUP BY 1)
+SELECT z.OBJECTID AS object_id, z.LocationID AS zone_id, z.zone, z.borough,
+       COALESCE(c.n, 0) AS num_trips,
+       CAST(RANK() OVER (PARTITION BY z.borough ORDER BY COALESCE(c.n, 0) DESC) AS INTEGER) AS rank
+FROM zone_shapes z LEFT JOIN c ON c.id = z.LocationID
+"""
+
+UNMATCHED_PICKUP_ZONES_SQL = """
+SELECT file_month AS partition_date, PULocationID AS pickup_zone_id, COUNT(*) AS num_trips
+FROM trip_records
+WHERE PULocationID IS NULL OR PULocationID NOT IN (SELECT LocationID FROM zone_shapes)
+GROUP BY 1, 2
+"""

@@ -21,6 +21,9 @@ from ..operators.conform import trips_from_records
 from ..schemas import MAP_BOROUGH, RAW_TRIP_SCHEMA, TRIPS_COLUMNS, TRIPS_SCHEMA
 from ..session import run_dir
 from ..plans.zones import filter_mappable_zones, load_zones
+from ..operators import conform as _conform
+from ..plans import weekly as _weekly
+from ..plans import zones as _zones
 from .changelog import latest_per_key, read_log, write_batch
 
 
@@ -164,3 +167,14 @@ def stream_zone_hour_windows_job(spark: SparkSession, data_dir: str) -> DataFram
     stream_zone_hour_windows(trip_record_stream(spark, data_dir, "trip_records.parquet"),
                              f"{root}/changelog", f"{root}/checkpoint")
     return current_zone_hour_windows(spark, f"{root}/changelog")
+
+
+# Reference SQL (DuckDB): once every record has streamed in, each result equals its batch job.
+STREAM_TRIP_APPENDS_SQL = _conform.TRIPS_FROM_RECORDS_SQL
+STREAM_TRIPS_BY_ZONE_SQL = _zones.TRIPS_BY_ZONE_SQL
+STREAM_WEEKLY_TOTALS_SQL = _weekly.WEEKLY_TOTALS_ALL_SQL
+STREAM_ZONE_HOUR_WINDOWS_SQL = """
+SELECT PULocationID AS pickup_zone_id, date_trunc('hour', tpep_pickup_datetime) AS window_start,
+       date_trunc('hour', tpep_pickup_datetime) + INTERVAL 1 HOUR AS window_end, COUNT(*) AS num_trips
+FROM trip_records GROUP BY 1, 2, 3
+"""
