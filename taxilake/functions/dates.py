@@ -89,17 +89,8 @@ def parse_request_time(col: Column | str) -> Column:
     """A request bound ``YYYY-MM-DD[ HH:MM:SS]`` as a wall-clock timestamp.
 
     A date alone means 00:00. Anything else, or a date or time that does not
-    exist (February 30, hour 24, second 60), gives null.
+    exist (February 30, hour 24, second 60), gives null. The shape is checked
+    first because the cast alone also accepts forms such as ``2023-01``.
     """
     c = _c(col)
-
-    def part(start: int, n: int) -> Column:
-        return F.substring(c, start, n).try_cast("int")
-
-    sec = F.when(F.length(c) == 19, part(18, 2)).otherwise(F.lit(0))
-    ts = F.try_make_timestamp_ntz(
-        part(1, 4), part(6, 2), part(9, 2),
-        F.when(F.length(c) == 19, part(12, 2)).otherwise(F.lit(0)),
-        F.when(F.length(c) == 19, part(15, 2)).otherwise(F.lit(0)),
-        sec)
-    return F.when(c.rlike(REQUEST_TIME_PATTERN) & (sec < 60), ts)
+    return F.when(c.rlike(REQUEST_TIME_PATTERN), c.try_cast("timestamp_ntz"))
