@@ -155,3 +155,24 @@ def test_trip_streams_resume_exactly_once(spark, scratch, small_dir):
     batch = {r["period"]: (r["num_trips"], round(r["total_amount"] or 0, 4))
              for r in weekly_totals_all(trips_from_records(records)).collect()}
     assert streamed == batch
+
+
+def test_landing_copies_and_reports_failures_without_touching_targets(spark, scratch):
+    from pathlib import Path
+
+    from taxilake.sources.landing import land_files
+
+    src = Path(scratch) / "src.bin"
+    src.write_bytes(b"x" * 1000)
+    kept = Path(scratch) / "land" / "2023-02.bin"
+    kept.parent.mkdir(parents=True)
+    kept.write_bytes(b"old")
+    manifest = spark.createDataFrame(
+        [("2023-01", f"file://{src}", f"{scratch}/land/2023-01.bin"),
+         ("2023-02", f"file://{scratch}/absent.bin", str(kept))],
+        "fetched_month string, url string, path string")
+    rows = {r["fetched_month"]: r for r in land_files(manifest, parallelism=2).collect()}
+    assert rows["2023-01"]["status"] == "landed" and rows["2023-01"]["size_bytes"] == 1000
+    assert (Path(scratch) / "land" / "2023-01.bin").read_bytes() == b"x" * 1000
+    assert rows["2023-02"]["status"] == "failed" and rows["2023-02"]["size_bytes"] is None
+    assert kept.read_bytes() == b"old"
