@@ -176,3 +176,31 @@ def test_landing_copies_and_reports_failures_without_touching_targets(spark, scr
     assert (Path(scratch) / "land" / "2023-01.bin").read_bytes() == b"x" * 1000
     assert rows["2023-02"]["status"] == "failed" and rows["2023-02"]["size_bytes"] is None
     assert kept.read_bytes() == b"old"
+
+
+def test_request_folder_polls_log_new_and_edited_files(spark, scratch):
+    import os
+    from pathlib import Path
+
+    from taxilake.sources.requests import log_changed_versions, scan_request_folder
+
+    folder = Path(scratch) / "desk"
+    folder.mkdir()
+    # Made-up request files for the test.
+    (folder / "a.json").write_text('{"borough": "Queens", "start_date": "2023-01-01", "end_date": "2023-02-01"}')
+    (folder / "b.JSON").write_text("{}")
+    (folder / "_c.json").write_text("{}")
+    (folder / "sub").mkdir()
+    (folder / "sub" / "d.json").write_text("{}")
+    os.utime(folder / "a.json", ns=(1_700_000_000_123_000_000, 1_700_000_000_123_000_000))
+    listed = scan_request_folder(spark, str(folder)).collect()
+    assert [r["path"] for r in listed] == ["desk/a.json"]
+    assert listed[0]["modified_at"] == dt.datetime(2023, 11, 14, 22, 13, 20, 123000)
+    log, cursor = f"{scratch}/log", f"{scratch}/cursor"
+    assert log_changed_versions(spark, str(folder), log, cursor) == 1
+    assert log_changed_versions(spark, str(folder), log, cursor) == 0
+    os.utime(folder / "a.json", (1_600_000_000, 1_600_000_000))
+    (folder / "e.json").write_text('{"borough": "Bronx"}')
+    assert log_changed_versions(spark, str(folder), log, cursor) == 2
+    versions = validate_request_files(spark.read.schema(REQUEST_FILE_SCHEMA).parquet(log))
+    assert versions.count() == 3 and versions.where("is_valid").count() == 2
