@@ -24,7 +24,7 @@ from ..plans.zones import filter_mappable_zones, load_zones
 from ..operators import conform as _conform
 from ..plans import weekly as _weekly
 from ..plans import zones as _zones
-from .changelog import latest_per_key, read_log, write_batch
+from .changelog import compact, current_values, write_batch
 
 
 def trip_record_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -68,9 +68,23 @@ def stream_trip_appends_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_streamed_trips(spark, f"{root}/trips")
 
 
-def _aggregate_stream(agg: DataFrame, log: str, checkpoint: str) -> None:
+COMPACT_EVERY = 20
+
+
+def _snapshots(log: str) -> str:
+    return f"{log.rstrip('/')}_snapshots"
+
+
+def _aggregate_stream(agg: DataFrame, log: str, checkpoint: str, keys: list[str],
+                      compact_every: int = COMPACT_EVERY) -> None:
+    """Run an update-mode aggregation, logging each batch and folding the log every few batches."""
+    schema = agg.schema
+    values = [f.name for f in schema.fields if f.name not in keys]
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, log, batch_id)
+        if batch_id % compact_every == compact_every - 1:
+            compact(batch.sparkSession, log, _snapshots(log), schema, keys, values, batch_id)
 
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(sink))
@@ -86,13 +100,13 @@ def stream_pickups_per_id(records: DataFrame, log: str, checkpoint: str) -> None
     trips = trips_from_records(records)
     agg = (trips.where(F.col("pickup_zone_id").isNotNull()).groupBy("pickup_zone_id")
            .agg(F.count(F.lit(1)).alias("id_trips")))
-    _aggregate_stream(agg, log, checkpoint)
+    _aggregate_stream(agg, log, checkpoint, ["pickup_zone_id"])
 
 
 def current_trips_by_zone(spark: SparkSession, log: str, zones: DataFrame,
                           borough: str | None = MAP_BOROUGH) -> DataFrame:
     """Pickups per mappable zone of ``borough`` from the newest running counts per id."""
-    counts = latest_per_key(read_log(spark, log, ZONE_COUNT_SCHEMA), ["pickup_zone_id"], ["id_trips"])
+    counts = current_values(spark, log, _snapshots(log), ZONE_COUNT_SCHEMA, ["pickup_zone_id"], ["id_trips"])
     z = filter_mappable_zones(zones, borough).select(
         F.col("zone_id").alias("pickup_zone_id"), "zone", "borough", "geometry")
     pairs = counts.join(F.broadcast(z), "pickup_zone_id")
@@ -115,7 +129,8 @@ WEEKLY_STATE_SCHEMA = T.StructType([
 ])
 
 
-def stream_weekly_totals(records: DataFrame, log: str, checkpoint: str) -> None:
+def stream_weekly_totals(records: DataFrame, log: str, checkpoint: str,
+                         compact_every: int = COMPACT_EVERY) -> None:
     """Running weekly count and sums per Tuesday label; late rows update their week."""
     trips = trips_from_records(records)
     agg = (trips.groupBy(week_period("pickup_datetime").alias("period")).agg(
@@ -123,11 +138,11 @@ def stream_weekly_totals(records: DataFrame, log: str, checkpoint: str) -> None:
         F.sum("passenger_count").alias("passenger_count"),
         F.sum("trip_distance").alias("trip_distance"),
         F.sum("total_amount").alias("total_amount")))
-    _aggregate_stream(agg, log, checkpoint)
+    _aggregate_stream(agg, log, checkpoint, ["period"], compact_every)
 
 
 def current_weekly_totals(spark: SparkSession, log: str) -> DataFrame:
-    cur = latest_per_key(read_log(spark, log, WEEKLY_STATE_SCHEMA), ["period"],
+    cur = current_values(spark, log, _snapshots(log), WEEKLY_STATE_SCHEMA, ["period"],
                          ["num_trips", "passenger_count", "trip_distance", "total_amount"])
     return cur.select("period", "num_trips", "passenger_count", "trip_distance", "total_amount",
                       week_number("period").alias("week_number"), calendar_year("period").alias("year"))
@@ -152,11 +167,11 @@ def stream_zone_hour_windows(records: DataFrame, log: str, checkpoint: str) -> N
     trips = trips_from_records(records)
     agg = (trips.groupBy("pickup_zone_id", hour_start("pickup_datetime").alias("window_start"))
            .agg(F.count(F.lit(1)).alias("num_trips")))
-    _aggregate_stream(agg, log, checkpoint)
+    _aggregate_stream(agg, log, checkpoint, ["pickup_zone_id", "window_start"])
 
 
 def current_zone_hour_windows(spark: SparkSession, log: str) -> DataFrame:
-    cur = latest_per_key(read_log(spark, log, WINDOW_STATE_SCHEMA), ["pickup_zone_id", "window_start"],
+    cur = current_values(spark, log, _snapshots(log), WINDOW_STATE_SCHEMA, ["pickup_zone_id", "window_start"],
                          ["num_trips"])
     return cur.select("pickup_zone_id", "window_start",
                       (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "num_trips")

@@ -144,11 +144,14 @@ def test_trip_streams_resume_exactly_once(spark, scratch, small_dir):
     log, cp2 = f"{scratch}/weekly", f"{scratch}/cp2"
     stream_src = spark.readStream.schema(RAW_TRIP_SCHEMA).option("recursiveFileLookup", "true")
     trip_streams.stream_trip_appends(stream_src.parquet(land), table, cp)
-    trip_streams.stream_weekly_totals(stream_src.parquet(land), log, cp2)
-    records.where(~F.col("file_month").isin(months[:5])).write.parquet(f"{land}/b")
+    trip_streams.stream_weekly_totals(stream_src.parquet(land), log, cp2, compact_every=2)
+    records.where(F.col("file_month").isin(months[5:10])).write.parquet(f"{land}/b")
     trip_streams.stream_trip_appends(stream_src.parquet(land), table, cp)
     trip_streams.stream_trip_appends(stream_src.parquet(land), table, cp)
-    trip_streams.stream_weekly_totals(stream_src.parquet(land), log, cp2)
+    for m in months[10:]:
+        records.where(F.col("file_month") == m).write.parquet(f"{land}/c{m}")
+        trip_streams.stream_weekly_totals(stream_src.parquet(land), log, cp2, compact_every=2)
+    trip_streams.stream_trip_appends(stream_src.parquet(land), table, cp)
     assert trip_streams.read_streamed_trips(spark, table).count() == records.count()
     streamed = {r["period"]: (r["num_trips"], round(r["total_amount"] or 0, 4))
                 for r in trip_streams.current_weekly_totals(spark, log).collect()}
