@@ -96,7 +96,8 @@ def zone_map_layer(by_zone: DataFrame,
     bounds = shape_bounds("polygons")
     layer = parsed.select("zone", "borough", "geometry", "num_trips", "polygons",
                           *[bounds[k].alias(k) for k in ("min_x", "min_y", "max_x", "max_y")])
-    return filter_viewport(color_scale(layer), viewport)
+    # One row per zone: checkpointed so the colour bounds and the layer share one computation.
+    return filter_viewport(color_scale(layer.checkpoint()), viewport)
 
 
 def zone_map_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,3 +207,20 @@ def test_request_folder_polls_log_new_and_edited_files(spark, scratch):
     assert log_changed_versions(spark, str(folder), log, cursor) == 2
     versions = validate_request_files(spark.read.schema(REQUEST_FILE_SCHEMA).parquet(log))
     assert versions.count() == 3 and versions.where("is_valid").count() == 2
+
+
+def test_request_reports_are_replaced_per_name(spark, scratch):
+    from taxilake.operators.sorts import preview_rows
+    from taxilake.sources.tables import write_request_report
+
+    schema = "folder string, report_name string, hour_of_day bigint, num_trips bigint"
+    path = f"{scratch}/reports"
+    write_request_report(spark.createDataFrame([("d", "a", 1, 5), ("d", "b", 2, 7)], schema), path,
+                         spark.createDataFrame([("d", "a"), ("d", "b")], "folder string, report_name string"))
+    write_request_report(spark.createDataFrame([("d", "a", 3, 1)], schema), path,
+                         spark.createDataFrame([("d", "a"), ("d", "b")], "folder string, report_name string"))
+    stored = sorted(tuple(r) for r in spark.read.schema(
+        "hour_of_day bigint, num_trips bigint, folder string, report_name string").parquet(path).collect())
+    assert stored == [(3, 1, "d", "a")]
+    top = preview_rows(spark.createDataFrame([(i,) for i in range(50)], "v int"), 3, ["v"]).collect()
+    assert [r["v"] for r in top] == [0, 1, 2]
