@@ -170,7 +170,7 @@ def cumulative_weekly_trips(weekly: DataFrame) -> DataFrame:
     before = (years.alias("a").join(years.alias("b"), F.col("b._y") < F.col("a._y"), "left")
               .groupBy(F.col("a._y").alias("_y"))
               .agg(F.coalesce(F.sum("b._ytot"), F.lit(0)).alias("_before")))
-    return (within.join(F.broadcast(before), "_y")
+    return (within.join(broadcast_if_small(before), "_y")
             .select("period", "num_trips", (F.col("_run") + F.col("_before")).cast("bigint").alias("running_trips")))
 
 

@@ -22,6 +22,7 @@ from ..schemas import MAP_BOROUGH, RAW_TRIP_SCHEMA, TRIPS_COLUMNS, TRIPS_SCHEMA
 from ..session import run_dir
 from ..plans.zones import filter_mappable_zones, load_zones
 from ..operators import conform as _conform
+from ..operators.joins import broadcast_if_small
 from ..plans import weekly as _weekly
 from ..plans import zones as _zones
 from .changelog import compact, current_values, write_batch
@@ -109,7 +110,7 @@ def current_trips_by_zone(spark: SparkSession, log: str, zones: DataFrame,
     counts = current_values(spark, log, _snapshots(log), ZONE_COUNT_SCHEMA, ["pickup_zone_id"], ["id_trips"])
     z = filter_mappable_zones(zones, borough).select(
         F.col("zone_id").alias("pickup_zone_id"), "zone", "borough", "geometry")
-    pairs = counts.join(F.broadcast(z), "pickup_zone_id")
+    pairs = counts.join(broadcast_if_small(z), "pickup_zone_id")
     return pairs.groupBy("zone", "borough", "geometry").agg(F.sum("id_trips").cast("bigint").alias("num_trips"))
 
 
