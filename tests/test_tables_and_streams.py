@@ -224,3 +224,26 @@ def test_request_reports_are_replaced_per_name(spark, scratch):
     assert stored == [(3, 1, "d", "a")]
     top = preview_rows(spark.createDataFrame([(i,) for i in range(50)], "v int"), 3, ["v"]).collect()
     assert [r["v"] for r in top] == [0, 1, 2]
+
+
+def test_zone_and_window_streams_equal_batch_after_restarts(spark, scratch, small_dir):
+    from taxilake.plans.demand import hourly_zone_pickups
+    from taxilake.plans.zones import load_zones, trips_by_zone
+
+    records = read_table(spark, small_dir, "trip_records")
+    months = sorted(r[0] for r in records.select("file_month").distinct().collect())
+    land = f"{scratch}/landing"
+    src = spark.readStream.schema(RAW_TRIP_SCHEMA).option("recursiveFileLookup", "true")
+    for i, chunk in enumerate([months[:4], months[4:9], months[9:]]):
+        records.where(F.col("file_month").isin(chunk)).write.parquet(f"{land}/p{i}")
+        trip_streams.stream_pickups_per_id(src.parquet(land), f"{scratch}/zlog", f"{scratch}/zcp")
+        trip_streams.stream_zone_hour_windows(src.parquet(land), f"{scratch}/wlog", f"{scratch}/wcp")
+    zones = load_zones(spark, small_dir)
+    trips = trips_from_records(records)
+    got = sorted(tuple(r) for r in trip_streams.current_trips_by_zone(spark, f"{scratch}/zlog", zones).collect())
+    assert got == sorted(tuple(r) for r in trips_by_zone(trips, zones).collect())
+    windows = {(r["pickup_zone_id"], r["window_start"]): (r["num_trips"], r["window_end"])
+               for r in trip_streams.current_zone_hour_windows(spark, f"{scratch}/wlog").collect()}
+    batch = {(r["pickup_zone_id"], r["hour_start"]): r["num_trips"] for r in hourly_zone_pickups(trips).collect()}
+    assert {k: v[0] for k, v in windows.items()} == batch
+    assert all(end - start == dt.timedelta(hours=1) for (_, start), (_, end) in windows.items())
