@@ -55,7 +55,7 @@ def publish_trips_by_week(trips: DataFrame, path: str, keys: list[str] | None =
     """Write each key's row to that key's week partition, replacing only those keys; return rows written."""
     keys = keys if keys is not None else week_keys()
     result = trips_by_week(trips, keys).withColumn(
-        "week_key", F.date_format(F.date_sub(F.col("period").cast("date"), 2), "yyyy-MM-dd"))
+        "week_key", F.date_sub(F.col("period").cast("date"), 2).cast("string"))
     write_metric_table(result, path, partition_by="week_key", replace_values=keys)
     return read_weekly_table(trips.sparkSession, path).where(F.col("week_key").isin(keys)).count()
 
@@ -216,14 +216,14 @@ def refresh_weekly_totals(stored_path: str, trips_after: DataFrame, affected: Da
     """
     periods = affected.select("period").distinct()
     fresh = weekly_totals_for_periods(trips_after, periods)
-    keyed = fresh.withColumn("week_key", F.date_format("period", "yyyy-MM-dd"))
-    values = [r[0] for r in periods.select(F.date_format("period", "yyyy-MM-dd")).collect()]
+    keyed = fresh.withColumn("week_key", F.col("period").cast("date").cast("string"))
+    values = [r[0] for r in periods.select(F.col("period").cast("date").cast("string")).collect()]
     write_metric_table(keyed, stored_path, partition_by="week_key", replace_values=values)
 
 
 def store_weekly_totals(trips: DataFrame, path: str) -> None:
     """Write the full weekly totals table partitioned by ``week_key`` (the Tuesday label's date)."""
-    keyed = weekly_totals(trips).withColumn("week_key", F.date_format("period", "yyyy-MM-dd"))
+    keyed = weekly_totals(trips).withColumn("week_key", F.col("period").cast("date").cast("string"))
     write_metric_table(keyed, path, partition_by="week_key")
 
 
