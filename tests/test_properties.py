@@ -62,9 +62,14 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
 
     def run():
         trips, z = zones.load_trips(spark, small_dir), zones.load_zones(spark, small_dir)
+        reqs = spark.createDataFrame(
+            [("d/a.json", dt.datetime(2023, 5, 1), "Queens", "2023-03-12 01:30:00", "2023-03-13 02:45:10"),
+             ("d/b.json", dt.datetime(2023, 5, 1), "Manhattan", "2023-11-05", "2023-11-06")],
+            "path string, modified_at timestamp_ntz, borough string, start_date string, end_date string")
         return (rows(weekly.weekly_totals_all(trips).select("period", "num_trips")),
                 rows(demand.hourly_demand_report(trips, z, "Queens", "2023-03-01", "2023-04-01")),
-                rows(demand.hourly_zone_pickups(trips)))
+                rows(demand.hourly_zone_pickups(trips)),
+                rows(demand.batch_hourly_reports(reqs, trips, z)))
 
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
