@@ -161,15 +161,15 @@ def cumulative_weekly_trips(weekly: DataFrame) -> DataFrame:
     """Running total of trips over weeks in time order.
 
     A two-level prefix sum: running totals within each year (a window per
-    year), plus the total of all earlier years from a small per-year table.
+    year), plus the total of all earlier years from a running sum over the
+    small per-year table (one row per year).
     """
     w = weekly.select("period", "num_trips").withColumn("_y", F.year("period"))
     within = w.withColumn("_run", F.sum("num_trips").over(
         Window.partitionBy("_y").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)))
     years = w.groupBy("_y").agg(F.sum("num_trips").alias("_ytot"))
-    before = (years.alias("a").join(years.alias("b"), F.col("b._y") < F.col("a._y"), "left")
-              .groupBy(F.col("a._y").alias("_y"))
-              .agg(F.coalesce(F.sum("b._ytot"), F.lit(0)).alias("_before")))
+    before = years.select("_y", F.coalesce(F.sum("_ytot").over(
+        Window.orderBy("_y").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
     return (within.join(broadcast_if_small(before), "_y")
             .select("period", "num_trips", (F.col("_run") + F.col("_before")).cast("bigint").alias("running_trips")))
 
