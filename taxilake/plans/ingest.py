@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.conform import conform_trips, conform_zones
-from ..session import remove_own_dir
+from ..session import path_exists, remove_own_dir
 from ..sources.raw import scan_trips_parquet, scan_zones_csv
 from ..sources.tables import (create_trips_table, delete_month, overwrite_month, read_trips_table,
-                              read_zones_table, replace_months, replace_zones_table, stage)
-from .zones import publish_trips_by_zone, zone_map_layer
+                              read_zones_table, replace_months, replace_zones_table, stage,
+                              write_metric_table)
+from .zones import (ZONE_MONTH_SCHEMA, refresh_zone_month_pickups, trips_by_zone_from_month_pickups,
+                    zone_map_layer)
 
 
 def _staging_root(table: str) -> str:
@@ -81,7 +83,10 @@ def monthly_refresh(spark: SparkSession, month_files: dict[str, str], zones_csv:
     """The monthly update: reload stale months, rebuild zones, recompute zone counts and the map layer.
 
     ``stale_months`` defaults to the file months not yet in the table. Only
-    those months are written; fresh months keep their rows. Writes
+    those months are written; fresh months keep their rows. Pickups per
+    month and zone are kept under ``metrics_dir`` and recounted only for the
+    reloaded months (their partitions alone are read), so the zone totals
+    never rescan the whole trips table after the first run. Writes
     ``trips_by_zone`` (Manhattan) and ``zone_map_layer`` under ``metrics_dir``
     and returns rows per month of the trips table after the refresh.
     """
@@ -95,7 +100,11 @@ def monthly_refresh(spark: SparkSession, month_files: dict[str, str], zones_csv:
     load_zone_table(spark, zones_csv, zones_table)
     trips = read_trips_table(spark, table)
     zones = read_zones_table(spark, zones_table)
-    publish_trips_by_zone(trips, zones, f"{metrics_dir}/trips_by_zone")
+    counts_path = f"{metrics_dir}/zone_month_pickups"
+    first_run = not path_exists(spark, counts_path)
+    refresh_zone_month_pickups(trips, counts_path, None if first_run else sorted(to_load))
+    counts = spark.read.schema(ZONE_MONTH_SCHEMA).parquet(counts_path)
+    write_metric_table(trips_by_zone_from_month_pickups(counts, zones), f"{metrics_dir}/trips_by_zone")
     by_zone = spark.read.parquet(f"{metrics_dir}/trips_by_zone")
     zone_map_layer(by_zone).write.mode("overwrite").parquet(f"{metrics_dir}/zone_map_layer")
     return partition_counts(read_trips_table(spark, table))

@@ -151,6 +151,46 @@ def unmatched_pickup_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_pickup_zones(load_trips(spark, data_dir), load_zones(spark, data_dir))
 
 
+def zone_month_pickups(trips: DataFrame) -> DataFrame:
+    """Pickups per (file month, pickup id), null id a group of its own.
+
+    Stored per month, these counts let the zone totals be refreshed by
+    recounting only reloaded months: the trips table is partitioned by the
+    same month, so the recount reads only those partitions.
+    """
+    return (trips.groupBy("partition_date", "pickup_zone_id")
+            .agg(F.count(F.lit(1)).alias("num_trips")))
+
+
+def zone_month_pickups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_month_pickups(load_trips(spark, data_dir))
+
+
+ZONE_MONTH_SCHEMA = "pickup_zone_id int, num_trips bigint, partition_date string"
+
+
+def refresh_zone_month_pickups(trips_table: DataFrame, path: str, months: list[str] | None = None) -> None:
+    """Recount the given months (all when None) of the trips table into the stored per-month counts.
+
+    Only the listed months' partitions are read and rewritten; a month that
+    became empty is emptied; other months' counts stay as stored.
+    """
+    rows = trips_table if months is None else trips_table.where(F.col("partition_date").isin(months))
+    write_metric_table(zone_month_pickups(rows), path, partition_by="partition_date", replace_values=months)
+
+
+def trips_by_zone_from_month_pickups(month_counts: DataFrame, zones: DataFrame,
+                                     borough: str | None = MAP_BOROUGH) -> DataFrame:
+    """``trips_by_zone`` from stored per-month counts: sum per id, then the small zone join."""
+    per_id = (month_counts.where(F.col("pickup_zone_id").isNotNull())
+              .groupBy("pickup_zone_id").agg(F.sum("num_trips").alias("id_trips")))
+    z = filter_mappable_zones(zones, borough).select(
+        F.col("zone_id").alias("pickup_zone_id"), "zone", "borough", "geometry")
+    return (per_id.join(broadcast_if_small(z), "pickup_zone_id")
+            .groupBy("zone", "borough", "geometry")
+            .agg(F.sum("id_trips").cast("bigint").alias("num_trips")))
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
 
 TRIPS_BY_ZONE_SQL = """
@@ -188,3 +228,8 @@ FROM trip_records
 WHERE PULocationID IS NULL OR PULocationID NOT IN (SELECT LocationID FROM zone_shapes)
 GROUP BY 1, 2
 """
+
+ZONE_MONTH_PICKUPS_SQL = """
+SELECT file_month AS partition_date, PULocationID AS pickup_zone_id, COUNT(*) AS num_trips
+FROM trip_records GROUP BY 1, 2
+"""

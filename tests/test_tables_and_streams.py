@@ -247,3 +247,28 @@ def test_zone_and_window_streams_equal_batch_after_restarts(spark, scratch, smal
     batch = {(r["pickup_zone_id"], r["hour_start"]): r["num_trips"] for r in hourly_zone_pickups(trips).collect()}
     assert {k: v[0] for k, v in windows.items()} == batch
     assert all(end - start == dt.timedelta(hours=1) for (_, start), (_, end) in windows.items())
+
+
+def test_monthly_refresh_recounts_only_reloaded_months(spark, scratch):
+    from taxilake.plans.ingest import monthly_refresh
+    from taxilake.plans.zones import trips_by_zone
+    from taxilake.sources.tables import read_zones_table
+
+    # Made-up zone lookup with one Manhattan shape for the test.
+    csv = f"{scratch}/zones.csv"
+    spark.createDataFrame([("100", "Z100", "Manhattan", "POLYGON ((-73.98 40.75, -73.97 40.75, -73.97 40.76, -73.98 40.75))"),
+                           ("101", "Z101", "Manhattan", None)],
+                          "LocationID string, zone string, borough string, the_geom string") \
+        .write.option("header", "true").option("escape", '"').csv(csv)
+    files = {m: write_raw(raw_rows(spark, m, k), f"{scratch}/{m}") for m, k in [("2023-01", 6), ("2023-02", 4)]}
+    table, zt, metrics = f"{scratch}/trips", f"{scratch}/zones", f"{scratch}/metrics"
+    counts = {r["partition_date"]: r["num_rows"] for r in
+              monthly_refresh(spark, files, csv, table, zt, metrics).collect()}
+    assert counts == {"2023-01": 6, "2023-02": 4}
+    files["2023-02"] = write_raw(raw_rows(spark, "2023-02", 9), f"{scratch}/feb2")
+    counts = {r["partition_date"]: r["num_rows"] for r in
+              monthly_refresh(spark, files, csv, table, zt, metrics, stale_months=["2023-02"]).collect()}
+    assert counts == {"2023-01": 6, "2023-02": 9}
+    stored = sorted(tuple(r) for r in spark.read.parquet(f"{metrics}/trips_by_zone").collect())
+    fresh = sorted(tuple(r) for r in trips_by_zone(read_trips_table(spark, table), read_zones_table(spark, zt)).collect())
+    assert stored == fresh and stored
