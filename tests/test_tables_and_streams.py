@@ -120,6 +120,11 @@ def test_listing_changes_and_run_keys(spark):
     keys = {r["run_key"]: r["first_poll_id"] for r in request_run_keys(changes).collect()}
     assert len(keys) == 5
     assert keys["adhoc_request_d/b.json_1672444800000"] == 1
+    from taxilake.plans.requests import new_run_keys
+
+    seen = spark.createDataFrame([("adhoc_request_d/b.json_1672444800000",)], "run_key string")
+    fresh = {r["run_key"] for r in new_run_keys(changes, seen).collect()}
+    assert fresh == set(keys) - {"adhoc_request_d/b.json_1672444800000"}
 
 
 def test_streamed_changes_equal_batch_changes_across_restarts(spark, scratch):
