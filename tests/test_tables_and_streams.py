@@ -133,8 +133,9 @@ def test_streamed_changes_equal_batch_changes_across_restarts(spark, scratch):
     for i, ids in enumerate([[1, 6], [2, 3], [4, 5]]):
         polls.where(F.col("poll_id").isin(ids)).coalesce(1).write.parquet(f"{src}/part{i}")
         request_stream.stream_request_changes(
-            spark.readStream.schema(REQUEST_POLL_SCHEMA).option("recursiveFileLookup", "true").parquet(src),
-            out, cp)
+            spark.readStream.schema(REQUEST_POLL_SCHEMA).option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", "1").parquet(src),
+            out, cp, compact_every=2)
     streamed = sorted(tuple(r) for r in request_stream.read_changes(spark, out).collect())
     batch = sorted(tuple(r) for r in changed_request_files(polls).collect())
     assert streamed == batch
