@@ -16,6 +16,7 @@ from ..sources.raw import scan_trips_parquet, scan_zones_csv
 from ..sources.tables import (create_trips_table, delete_month, overwrite_month, read_trips_table,
                               read_zones_table, replace_months, replace_zones_table, stage,
                               write_metric_table)
+from .landing import stale_months
 from .zones import (ZONE_MONTH_SCHEMA, refresh_zone_month_pickups, trips_by_zone_from_month_pickups,
                     zone_map_layer)
 
@@ -78,11 +79,18 @@ def partition_counts(trips: DataFrame) -> DataFrame:
     return trips.groupBy("partition_date").agg(F.count(F.lit(1)).alias("num_rows"))
 
 
+def stale_file_months(landed: DataFrame, loads: DataFrame, feed: str) -> list[str]:
+    """Months of ``feed`` landed but never loaded, or landed again since their last successful load."""
+    rows = stale_months(landed, loads).where(F.col("feed") == F.lit(feed)).select("fetched_month").collect()
+    return sorted(r[0] for r in rows)
+
+
 def monthly_refresh(spark: SparkSession, month_files: dict[str, str], zones_csv: str, table: str,
                     zones_table: str, metrics_dir: str, stale_months: list[str] | None = None) -> DataFrame:
     """The monthly update: reload stale months, rebuild zones, recompute zone counts and the map layer.
 
-    ``stale_months`` defaults to the file months not yet in the table. Only
+    ``stale_months`` comes from the landing and load logs (``stale_file_months``)
+    and defaults to the file months not yet in the table. Only
     those months are written; fresh months keep their rows. Pickups per
     month and zone are kept under ``metrics_dir`` and recounted only for the
     reloaded months (their partitions alone are read), so the zone totals

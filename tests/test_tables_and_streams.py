@@ -278,3 +278,18 @@ def test_monthly_refresh_recounts_only_reloaded_months(spark, scratch):
     stored = sorted(tuple(r) for r in spark.read.parquet(f"{metrics}/trips_by_zone").collect())
     fresh = sorted(tuple(r) for r in trips_by_zone(read_trips_table(spark, table), read_zones_table(spark, zt)).collect())
     assert stored == fresh and stored
+
+
+def test_stale_file_months_follow_the_landing_and_load_logs(spark):
+    from taxilake.plans.ingest import stale_file_months
+
+    landed = spark.createDataFrame(
+        [(1, "f", "2023-01", T(2023, 2, 1)), (2, "f", "2023-02", T(2023, 3, 1)), (3, "f", "2023-02", T(2023, 5, 1)),
+         (4, "g", "2023-03", T(2023, 4, 1)), (5, "f", "2022-12", T(2023, 1, 1))],
+        "landing_id bigint, feed string, fetched_month string, landed_at timestamp_ntz")
+    loads = spark.createDataFrame(
+        [(1, "f", "2023-01", T(2023, 2, 2), "success"), (2, "f", "2023-02", T(2023, 3, 2), "success"),
+         (3, "f", "2023-02", T(2023, 6, 1), "failure")],
+        "load_id bigint, feed string, fetched_month string, loaded_at timestamp_ntz, status string")
+    assert stale_file_months(landed, loads, "f") == ["2023-02"]
+    assert stale_file_months(landed, loads, "g") == ["2023-03"]
