@@ -203,3 +203,20 @@ def test_clusters_cover_every_zone_once(spark, small_dir):
     out = models.zone_demand_clusters(zones.load_trips(spark, small_dir)).collect()
     ids = [r["pickup_zone_id"] for r in out]
     assert len(ids) == len(set(ids)) and all(0 <= r["cluster"] < 6 for r in out)
+
+
+def test_duplicate_rows_survive_hash_collisions_and_nulls(spark):
+    from collections import Counter
+
+    # Rows built so that nulls in different columns hash alike.
+    rows = [("2023-01", None, 5), ("2023-01", 5, None), ("2023-01", 5, None), ("2023-01", None, None),
+            ("2023-01", None, None), ("2023-01", None, None), ("2023-02", 1, 1), ("2023-02", 1, 2)]
+    df = spark.createDataFrame(rows, "file_month string, a int, b int")
+    got = {r["file_month"]: (r["num_rows"], r["repeated_groups"], r["extra_rows"])
+           for r in audits.duplicate_trip_rows(df).collect()}
+    expected = {}
+    for month in {r[0] for r in rows}:
+        c = Counter(r for r in rows if r[0] == month)
+        n = sum(c.values())
+        expected[month] = (n, sum(1 for v in c.values() if v >= 2), n - len(c))
+    assert got == expected
