@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_label, month_start
 from ..schemas import CALENDAR_END, CALENDAR_START
-from ..operators.joins import broadcast_if_small
 from ..sources.raw import read_table
 from .zones import load_trips
 
@@ -80,7 +79,8 @@ def duplicate_trip_rows(records: DataFrame) -> DataFrame:
     per_hash = hashed.groupBy("file_month", "_h").agg(F.count(F.lit(1)).alias("_n"))
     totals = per_hash.groupBy("file_month").agg(F.sum("_n").alias("num_rows"),
                                                _count_if(F.col("_n") == 1).alias("_single"))
-    candidates = broadcast_if_small(per_hash.where(F.col("_n") >= 2).select("file_month", "_h"))
+    # Candidates are an aggregate: adaptive execution broadcasts them once their size is measured.
+    candidates = per_hash.where(F.col("_n") >= 2).select("file_month", "_h")
     repeated = (hashed.join(candidates, ["file_month", "_h"], "left_semi")
                 .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
                 .groupBy("file_month").agg(

@@ -170,7 +170,8 @@ def cumulative_weekly_trips(weekly: DataFrame) -> DataFrame:
     years = w.groupBy("_y").agg(F.sum("num_trips").alias("_ytot"))
     before = years.select("_y", F.coalesce(F.sum("_ytot").over(
         Window.orderBy("_y").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
-    return (within.join(broadcast_if_small(before), "_y")
+    # One row per year, known only after the weekly aggregation: adaptive execution broadcasts it.
+    return (within.join(before, "_y")
             .select("period", "num_trips", (F.col("_run") + F.col("_before")).cast("bigint").alias("running_trips")))
 
 
@@ -214,7 +215,7 @@ def refresh_weekly_totals(stored_path: str, trips_after: DataFrame, affected: Da
     written over their own partitions; an affected period that lost all its
     trips is emptied; every other stored partition is left untouched.
     """
-    periods = affected.select("period").distinct()
+    periods = affected.select("period").distinct().checkpoint()
     fresh = weekly_totals_for_periods(trips_after, periods)
     keyed = fresh.withColumn("week_key", F.col("period").cast("date").cast("string"))
     values = [r[0] for r in periods.select(F.col("period").cast("date").cast("string")).collect()]

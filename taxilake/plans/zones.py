@@ -127,7 +127,9 @@ def zone_rank_by_borough(trips: DataFrame, zone_shapes: DataFrame) -> DataFrame:
     per_id = pickups_per_zone_id(trips).withColumnRenamed("pickup_zone_id", "zone_id")
     rows = zone_shapes.select(F.col("OBJECTID").cast("bigint").alias("object_id"),
                               F.col("LocationID").cast("int").alias("zone_id"), "zone", "borough")
-    counted = (rows.join(broadcast_if_small(per_id), "zone_id", "left")
+    # per_id is an aggregate of trips: adaptive execution sees its real size after the
+    # aggregation and broadcasts it then, without computing it twice for a count.
+    counted = (rows.join(per_id, "zone_id", "left")
                .withColumn("num_trips", F.coalesce(F.col("id_trips"), F.lit(0)).cast("bigint")))
     rank = F.rank().over(Window.partitionBy("borough").orderBy(F.col("num_trips").desc()))
     return counted.select("object_id", "zone_id", "zone", "borough", "num_trips",
