@@ -72,8 +72,10 @@ def approx_top_zone_pairs(trips: DataFrame, share: float = 0.01) -> DataFrame:
     than a sketch and the counts are exact.
     """
     both = _both_ids(trips)
-    counts = both.groupBy("pickup_zone_id", "dropoff_zone_id").agg(F.count(F.lit(1)).alias("est_trips"))
-    total = both.count()
+    # One row per observed pair, kept so the total and the filter share a single pass over trips.
+    counts = (both.groupBy("pickup_zone_id", "dropoff_zone_id").agg(F.count(F.lit(1)).alias("est_trips"))
+              .checkpoint())
+    total = counts.agg(F.sum("est_trips")).first()[0] or 0
     return counts.where(F.col("est_trips") >= F.lit(share * total))
 
 
