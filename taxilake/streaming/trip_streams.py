@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.dates import calendar_year, hour_start, week_number, week_period
+from ..functions.dates import calendar_year, week_number, week_period
 from ..operators.conform import trips_from_records
 from ..schemas import MAP_BOROUGH, RAW_TRIP_SCHEMA, TRIPS_COLUMNS, TRIPS_SCHEMA
 from ..session import run_dir
@@ -159,23 +159,30 @@ def stream_weekly_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 WINDOW_STATE_SCHEMA = T.StructType([
     T.StructField("pickup_zone_id", T.IntegerType()),
     T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("window_end", T.TimestampNTZType()),
     T.StructField("num_trips", T.LongType()),
 ])
 
 
 def stream_zone_hour_windows(records: DataFrame, log: str, checkpoint: str) -> None:
-    """Pickups per zone in one-hour tumbling windows of wall-clock pickup time."""
+    """Pickups per zone in one-hour tumbling windows of wall-clock pickup time.
+
+    ``window`` on a ``timestamp_ntz`` column gives wall-clock windows, so
+    daylight-saving days have 24 ordinary hours. No watermark: a late trip
+    still updates its window.
+    """
     trips = trips_from_records(records)
-    agg = (trips.groupBy("pickup_zone_id", hour_start("pickup_datetime").alias("window_start"))
-           .agg(F.count(F.lit(1)).alias("num_trips")))
+    agg = (trips.groupBy("pickup_zone_id", F.window("pickup_datetime", "1 hour").alias("w"))
+           .agg(F.count(F.lit(1)).alias("num_trips"))
+           .select("pickup_zone_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                   "num_trips"))
     _aggregate_stream(agg, log, checkpoint, ["pickup_zone_id", "window_start"])
 
 
 def current_zone_hour_windows(spark: SparkSession, log: str) -> DataFrame:
-    cur = current_values(spark, log, _snapshots(log), WINDOW_STATE_SCHEMA, ["pickup_zone_id", "window_start"],
-                         ["num_trips"])
-    return cur.select("pickup_zone_id", "window_start",
-                      (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "num_trips")
+    return current_values(spark, log, _snapshots(log), WINDOW_STATE_SCHEMA, ["pickup_zone_id", "window_start"],
+                          ["window_end", "num_trips"]).select(
+        "pickup_zone_id", "window_start", "window_end", "num_trips")
 
 
 def stream_zone_hour_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
