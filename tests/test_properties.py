@@ -82,3 +82,16 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == ny == ist
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet="POLYGNMUTI (),.-0123456789eE ", min_size=0, max_size=60), min_size=1, max_size=30))
+def test_wkt_parser_never_fails_and_keeps_shape_invariants(spark, texts):
+    from taxilake.functions.wkt import parse_wkt
+
+    df = spark.createDataFrame([(t,) for t in texts], "g string")
+    for r in df.select("g", parse_wkt("g").alias("p")).collect():
+        if r["p"] is not None:
+            assert r["g"].strip().upper().startswith(("POLYGON", "MULTIPOLYGON"))
+            assert all(len(ring) >= 1 for poly in r["p"] for ring in poly)
+            assert all(pt["x"] is not None and pt["y"] is not None for poly in r["p"] for ring in poly for pt in ring)
