@@ -2,8 +2,8 @@
 
 Texts with equal shingle sets are joined first, and one of each class goes on. Two
 documents that agree on all hashes of a band are candidates. Every document is
-first compared with one other of its buckets only; after that, just pairs that are not yet
-in one component are. So large groups of copies do not cost all their pairs.
+first compared with one other only, the best connected of its buckets; after that, just pairs
+that are not yet in one component are. So large groups of copies do not cost all their pairs.
 """
 
 from __future__ import annotations
@@ -12,22 +12,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .arrow_text import lowered_words, text_slices
 from .components import connected_components, stored
+from .vector_blocks import matrix
 
 SHINGLE_WORDS = 5
 #: Least similarity, as shares of 100.
 SIMILARITY = 75
 #: 32 bands of 4 hashes miss a pair of similarity 0.75 once in 190,000 times.
 BANDS, BAND_HASHES = 32, 4
-#: Estimates from 128 two-bit hashes stray by 0.046; pairs estimated this low are not confirmed.
-LEAST_ESTIMATE = 0.58
-
-_HASHES = BANDS * BAND_HASHES
-_DRAWN = np.random.default_rng(20).integers(1, 1 << 32, (2, _HASHES), dtype=np.uint32)
+#: Estimates from 256 four-bit hashes stray by 0.028; pairs estimated below this are not confirmed.
+SKETCH_HASHES, LEAST_ESTIMATE = 256, 0.67
+#: Documents of one bucket that are compared at once; fuller buckets are dealt out.
+TILE_DOCUMENTS = 4096
+#: Documents whose ids may be sent to every task to read only their texts; beyond that all texts are shuffled.
+BROADCAST_DOCUMENTS = 1_000_000
+
+_DRAWN = np.random.default_rng(20).integers(1, 1 << 32, (2, SKETCH_HASHES), dtype=np.uint32)
 _FACTORS, _SHIFTS = _DRAWN[0] | np.uint32(1), _DRAWN[1]
 _SHINGLES_AT_ONCE = 1 << 15
 
@@ -77,36 +81,36 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def min_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The least value of each universal hash function over every set; sets must not be empty."""
-    out = np.empty((len(starts) - 1, _HASHES), np.uint32)
+    out = np.empty((len(starts) - 1, SKETCH_HASHES), np.uint32)
     short = (values >> np.uint64(32)).astype(np.uint32)
     row = 0
     while row < len(out):
         stop = max(row + 1, int(np.searchsorted(starts, starts[row] + _SHINGLES_AT_ONCE, side="right")) - 1)
         part, own = short[starts[row]:starts[stop]], starts[row:stop] - starts[row]
-        for k in range(_HASHES):
+        for k in range(SKETCH_HASHES):
             out[row:stop, k] = np.minimum.reduceat(part * _FACTORS[k] + _SHIFTS[k], own)
         row = stop
     return out
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set_hash (128 bits of the whole set), bands, sketch (2 bits of each hash)."""
+    """doc_id, n_shingles, set_hash (128 bits of the whole set), bands, sketch (4 bits of each hash)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             values, starts = shingle_sets(batch["text"])
             counts = np.diff(starts)
             full = np.flatnonzero(counts)
-            bands, sketch = np.zeros((len(counts), BANDS), np.uint64), np.zeros((len(counts), 4), np.uint64)
+            bands, sketch = np.zeros((len(counts), BANDS), np.uint64), np.zeros((len(counts), SKETCH_HASHES // 16), np.uint64)
             sums = np.zeros((len(counts), 2), np.uint64)
             if len(full):
                 least = min_hashes(values, np.append(starts[full], len(values))).astype(np.uint64)
                 key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(full), BANDS))
                 for k in range(BAND_HASHES):
-                    key = _mixed(key * np.uint64(31) + least[:, k::BAND_HASHES])
+                    key = _mixed(key * np.uint64(31) + least[:, k:BANDS * BAND_HASHES:BAND_HASHES])
                 bands[full] = key
-                bits = (_mixed(least) & np.uint64(3)).reshape(len(full), 4, 32)
-                sketch[full] = (bits << (np.arange(32, dtype=np.uint64) * np.uint64(2))).sum(2, dtype=np.uint64)
+                bits = (_mixed(least) & np.uint64(15)).reshape(len(full), -1, 16)
+                sketch[full] = (bits << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(2, dtype=np.uint64)
                 sums[full, 0] = np.add.reduceat(_mixed(values), starts[full])
                 sums[full, 1] = np.add.reduceat(_mixed(values + np.uint64(77)), starts[full])
             lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1]).cast(
@@ -119,17 +123,79 @@ def signatures(docs: DataFrame) -> DataFrame:
               "bands array<long>, sketch array<long>")
 
 
-def estimated_similarity(a: str, b: str) -> Column:
-    """Similarity of two sketches: the share of equal 2-bit hashes, less those equal by chance."""
-    differ = F.lit(0)
-    for k in range(4):
-        bits = F.col(a)[k].bitwiseXOR(F.col(b)[k])
-        differ += F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555)))
-    return 1 - differ / F.lit(_HASHES * 0.75)
+def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Similarity of every sketch of ``a`` with every one of ``b``: the share of equal hashes, less chance ones."""
+    differ = np.zeros((len(a), len(b)), np.int32)
+    for k in range(a.shape[1]):
+        bits = a[:, k, None] ^ b[None, :, k]
+        bits |= bits >> np.uint64(2)
+        bits |= bits >> np.uint64(1)
+        differ += np.bitwise_count(bits & np.uint64(0x1111111111111111))
+    return 1 - differ / (SKETCH_HASHES * 15 / 16)
+
+
+def _similar_in_bucket(band: int, rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of one bucket's tile that may be similar and lie in two components, larger id first.
+
+    A pair that also meets in an earlier band is left to that one.
+    """
+    ids, parts, tile = (rows[name].to_numpy() for name in ("doc_id", "component", "tile"))
+    sketch, bands = (matrix(rows[name].combine_chunks(), np.int64).view(np.uint64) for name in ("sketch", "bands"))
+    two = tile.min() != tile.max()
+    for start in range(0, len(ids), 256):
+        own = slice(start, start + 256)
+        near = ((parts[own, None] != parts) & (ids[own, None] > ids)
+                & (estimated_similarity(sketch[own], sketch) >= LEAST_ESTIMATE))
+        if two:
+            near &= tile[own, None] != tile
+        a, b = np.nonzero(near)
+        a += start
+        first = ~(bands[a, :band] == bands[b, :band]).any(1)
+        yield ids[a[first]], ids[b[first]]
+
+
+def similar_pairs(placed: DataFrame) -> DataFrame:
+    """Pairs (u, v) of documents that share a bucket, may be similar and lie in two components.
+
+    ``placed`` has band, key, n (the bucket's size), doc_id, component, sketch and bands. Buckets
+    of more than a tile are dealt out, and every two tiles of them meet in one place.
+    """
+    tiles = F.ceil(F.col("n") / TILE_DOCUMENTS).cast("int")
+    meeting = (placed.withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles).cast("int"))
+               .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+               .withColumn("low", F.least("tile", "other")).withColumn("high", F.greatest("tile", "other"))
+               .select("band", "key", "low", "high", "tile", "doc_id", "component", "sketch", "bands"))
+    place = ["band", "key", "low", "high"]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(rows: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
+            found = [(np.zeros(0, np.int64),) * 2]
+            for start, stop in zip(bounds, bounds[1:], strict=False):
+                if stop - start > 1:
+                    found += _similar_in_bucket(rows["band"][start].as_py(), rows.slice(start, stop - start))
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["u", "v"])
+
+        held = None  # the last bucket may go on in the next batch
+        for batch in batches:
+            if batch.num_rows:
+                table = pa.Table.from_batches([batch])
+                table = table if held is None else pa.concat_tables([held, table]).combine_chunks()
+                keys = np.stack([table[name].to_numpy() for name in place])
+                new = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1
+                bounds = np.concatenate([[0], new])
+                yield pairs(table, bounds)
+                held = table.slice(bounds[-1])
+        if held is not None:
+            yield pairs(held, np.array([0, held.num_rows]))
+
+    return meeting.repartition(*place).sortWithinPartitions(*place).mapInArrow(search, "u long, v long")
 
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The pairs (u, v) whose whole shingle sets share ``similarity`` percent of their union."""
+    wanted = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
+    if pairs.count() <= BROADCAST_DOCUMENTS // 2:
+        docs = docs.join(F.broadcast(wanted), "doc_id", "left_semi")
     texts = docs.select(F.col("doc_id").alias("u"), "text")
     both = (pairs.select("u", "v").join(texts, "u")
             .join(texts.select(F.col("u").alias("v"), F.col("text").alias("other")), "v"))
@@ -169,28 +235,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     sole = named.join(copies.select(F.col("u").alias("doc_id")), "doc_id", "left_anti")
     banded = sole.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    shared = banded.groupBy("band", "key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    buckets = stored(banded.join(shared, ["band", "key"]).select("band", "key", "doc_id", "first"), "buckets")
-    met = buckets.where("doc_id != first").groupBy("doc_id", "first").agg(F.count("*").alias("n"))
-    nearest = met.groupBy("doc_id").agg(F.max_by("first", F.struct("n", -F.col("first"))).alias("v"))
+    shared = banded.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = stored(banded.join(shared, ["band", "key"]), "buckets")
+    # The original of a group meets more documents than its copies do, so it is the one to compare with.
+    connected = buckets.groupBy("doc_id").agg(F.sum("n").alias("connected"))
+    centres = buckets.join(connected, "doc_id").groupBy("band", "key").agg(
+        F.max_by("doc_id", F.struct("connected", -F.col("doc_id"))).alias("centre"))
+    met = (buckets.join(centres, ["band", "key"]).where("doc_id != centre")
+           .groupBy("doc_id", "centre").agg(F.count("*").alias("n")))
+    nearest = met.groupBy("doc_id").agg(F.max_by("centre", F.struct("n", -F.col("centre"))).alias("v"))
     tried = stored(nearest.select(F.col("doc_id").alias("u"), "v"), "first-pairs")
     links = stored(confirmed_links(tried, docs), "first-links")
 
     # What is still apart: every pair of a bucket that lies in two components and may be similar.
     parts = connected_components(links)
-    placed = (buckets.select("band", "key", "doc_id")
-              .join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = (buckets.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     mixed = placed.groupBy("band", "key").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band", "key")
-    apart = stored(placed.join(mixed, ["band", "key"]).join(
-        sole.select("doc_id", "sketch").dropDuplicates(["doc_id"]), "doc_id"), "apart")
-    other = apart.select("band", "key", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "sketch")))
-    similar = ((F.col("doc_id") > F.col("other_doc_id")) & (F.col("component") != F.col("other_component"))
-               & (estimated_similarity("sketch", "other_sketch") >= LEAST_ESTIMATE))
-    pairs = apart.join(other, ["band", "key"]).where(similar).select(
-        F.col("doc_id").alias("u"), F.col("other_doc_id").alias("v")).distinct()
-    rest = stored(pairs.join(tried, ["u", "v"], "left_anti"), "other-pairs")
+    apart = placed.join(mixed, ["band", "key"]).join(
+        sole.select("doc_id", "sketch", "bands").dropDuplicates(["doc_id"]), "doc_id")
+    rest = stored(similar_pairs(apart).join(tried, ["u", "v"], "left_anti"), "other-pairs")
     found = copies.unionByName(links).unionByName(confirmed_links(rest, docs))
 
     groups = connected_components(found).withColumnRenamed("node", "doc_id")
