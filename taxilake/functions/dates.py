@@ -82,7 +82,7 @@ def epoch_millis(ts: Column | str) -> Column:
     return F.floor(micros / F.lit(1000)).cast("bigint")
 
 
-REQUEST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+REQUEST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def parse_request_time(col: Column | str) -> Column:

@@ -15,13 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A ring: a parenthesised list of points with no nested parentheses.
-_RING = r"\([^()]*\)"
-# A polygon: a parenthesised, comma-separated list of rings.
-_POLYGON = r"\(\s*" + _RING + r"(?:\s*,\s*" + _RING + r")*\s*\)"
-# What must remain once every polygon is cut out of the text.
-_POLYGON_SHELL = r"^\s*POLYGON\s*$"
-_MULTI_SHELL = r"^\s*MULTIPOLYGON\s*\(\s*(?:,\s*)*\)\s*$"
 # One coordinate: a decimal number, optionally with an exponent.
 _NUMBER = r"^[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?$"
 
@@ -34,23 +27,24 @@ def parse_wkt(geometry: Column | str) -> Column:
     """Nested polygon coordinates of a WKT shape, or null when it is not one."""
     g = F.upper(F.trim(_c(geometry)))
     kind = F.regexp_extract(g, r"^(MULTIPOLYGON|POLYGON)\s*\(", 1)
-    polygon_texts = F.regexp_extract_all(g, F.lit(_POLYGON), 0)
-    shell = F.regexp_replace(g, _POLYGON, "")
+    # The structure alone: r for each ring, then p for each polygon. Only character classes repeat, so
+    # shapes of any size are matched without recursion.
+    rings = F.regexp_replace(F.regexp_replace(g, r"\([^()]*\)", "r"), r"\s+", "")
+    shell = F.regexp_replace(rings, r"\(r[r,]*\)", "p")
+    shell_ok = (~rings.rlike(r"rr|,,|\(,|,\)") & ~shell.rlike("pp")
+                & F.when(kind == "POLYGON", shell == "POLYGONp")
+                .otherwise((kind == "MULTIPOLYGON") & shell.rlike(r"^MULTIPOLYGON\(p[p,]*\)$")))
 
     def ring_points(ring_text: Column) -> Column:
         pairs = F.split(F.trim(ring_text), r"\s*,\s*")
         return F.transform(pairs, lambda p: F.split(F.trim(p), r"\s+"))
 
-    def polygon_rings(poly_text: Column) -> Column:
-        rings = F.regexp_extract_all(poly_text, F.lit(r"\(([^()]*)\)"), 1)
-        return F.transform(rings, ring_points)
-
-    tokens = F.transform(polygon_texts, polygon_rings)
+    inner = F.regexp_replace(F.regexp_replace(g, r"^[A-Z]+[\s(]*", ""), r"[\s)]*$", "")
+    tokens = F.transform(F.split(inner, r"\)\s*\)\s*,\s*\(\s*\("), lambda polygon: F.transform(
+        F.split(polygon, r"\)\s*,\s*\("), ring_points))
     flat = F.flatten(F.flatten(tokens))
     well_formed = F.forall(
         flat, lambda t: (F.size(t) == 2) & t[0].rlike(_NUMBER) & t[1].rlike(_NUMBER))
-    shell_ok = (((kind == "POLYGON") & shell.rlike(_POLYGON_SHELL) & (F.size(polygon_texts) == 1))
-                | ((kind == "MULTIPOLYGON") & shell.rlike(_MULTI_SHELL) & (F.size(polygon_texts) >= 1)))
     coords = F.transform(tokens, lambda poly: F.transform(poly, lambda ring: F.transform(
         ring, lambda t: F.struct(t[0].cast("double").alias("x"), t[1].cast("double").alias("y")))))
     return F.when(_c(geometry).isNotNull() & shell_ok & well_formed, coords)

@@ -73,5 +73,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
         ranks = new.select("node", "score")
         if delta < tol * total:
             break
+    else:
+        raise RuntimeError(f"scores still change by {delta} after {max_iter} steps")
     total = ranks.agg(F.sum("score")).first()[0]
     return ranks.select("node", (F.col("score") / F.lit(total)).alias("score"))

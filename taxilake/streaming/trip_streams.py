@@ -12,6 +12,8 @@ Each batch's updated keys go to a batch-id-partitioned changelog
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,7 @@ from ..functions.dates import calendar_year, week_number, week_period
 from ..operators.conform import trips_from_records
 from ..schemas import MAP_BOROUGH, RAW_TRIP_SCHEMA, TRIPS_COLUMNS, TRIPS_SCHEMA
 from ..session import run_dir
+from ..sources.tables import append_month
 from ..plans.zones import filter_mappable_zones, load_zones
 from ..operators import conform as _conform
 from ..operators.joins import broadcast_if_small
@@ -47,15 +50,18 @@ def _run(writer, available_now: bool = True) -> None:
 def stream_trip_appends(records: DataFrame, table: str, checkpoint: str) -> None:
     """Append conformed trip records to the partitioned trips table, exactly once.
 
-    The Parquet file sink commits each batch's files in its metadata log
-    together with the source offsets, so a restart neither repeats nor skips
-    a batch; readers of ``table`` see only committed files.
+    Each batch writes load folders of its own, named by the stream's checkpoint
+    and the batch id, so a batch that runs again after a restart replaces what it
+    wrote before. Months loaded in batches stay as they are, and can be reloaded or
+    deleted later like any others.
     """
     trips = trips_from_records(records).select(*TRIPS_COLUMNS)
-    writer = (trips.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", table)
-              .partitionBy("partition_date"))
-    _run(writer)
+    stream = f"{zlib.crc32(checkpoint.rstrip('/').encode()):08x}"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_month(batch, table, f"stream-{stream}-{batch_id}")
+
+    _run(trips.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint))
 
 
 def read_streamed_trips(spark: SparkSession, table: str) -> DataFrame:
