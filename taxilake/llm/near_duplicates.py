@@ -193,7 +193,7 @@ def similar_pairs(placed: DataFrame) -> DataFrame:
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The pairs (u, v) whose whole shingle sets share ``similarity`` percent of their union."""
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
+    wanted = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
     if pairs.count() <= BROADCAST_DOCUMENTS // 2:
         docs = docs.join(F.broadcast(wanted), "doc_id", "left_semi")
     texts = docs.select(F.col("doc_id").alias("u"), "text")
