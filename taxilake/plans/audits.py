@@ -65,33 +65,14 @@ def late_pickup_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_trip_rows(records: DataFrame) -> DataFrame:
     """Per file month: rows, row values occurring twice or more, and surplus copies.
 
-    Rows are equal when every column is (null equal to null). The exact
-    answer is found in two passes so that whole rows are shuffled only when
-    they may repeat:
-
-    1. Count rows per (file month, 64-bit hash of the row). A hash seen once
-       is a row value seen once; this pass shuffles one small row per hash.
-    2. Rows whose hash was seen twice or more are grouped on every column,
-       which settles hash collisions exactly.
+    Rows are equal when every column is (null equal to null). Copies are counted per task
+    before whole rows are shuffled, so a row repeated millions of times crosses once per task.
     """
-    cols = records.columns
-    hashed = records.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
-    per_hash = hashed.groupBy("file_month", "_h").agg(F.count(F.lit(1)).alias("_n"))
-    totals = per_hash.groupBy("file_month").agg(F.sum("_n").alias("num_rows"),
-                                               _count_if(F.col("_n") == 1).alias("_single"))
-    # Candidates are an aggregate: adaptive execution broadcasts them once their size is measured.
-    candidates = per_hash.where(F.col("_n") >= 2).select("file_month", "_h")
-    repeated = (hashed.join(candidates, ["file_month", "_h"], "left_semi")
-                .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-                .groupBy("file_month").agg(
-                    F.count(F.lit(1)).alias("_values"),
-                    _count_if(F.col("_copies") >= 2).alias("repeated_groups")))
-    out = (totals.join(repeated, "file_month", "left")
-           .select("file_month", F.col("num_rows").cast("bigint").alias("num_rows"),
-                   F.coalesce("repeated_groups", F.lit(0)).cast("bigint").alias("repeated_groups"),
-                   (F.col("num_rows") - F.coalesce("_single", F.lit(0)) - F.coalesce("_values", F.lit(0)))
-                   .cast("bigint").alias("extra_rows")))
-    return out
+    copies = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.groupBy("file_month").agg(
+        F.sum("_copies").alias("num_rows"),
+        _count_if(F.col("_copies") >= 2).alias("repeated_groups"),
+        F.sum(F.col("_copies") - 1).alias("extra_rows"))
 
 
 def duplicate_trip_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:

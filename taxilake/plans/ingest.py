@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators.conform import conform_trips, conform_zones
 from ..session import path_exists, remove_own_dir
 from ..sources.raw import scan_trips_parquet, scan_zones_csv
-from ..sources.tables import (create_trips_table, delete_month, overwrite_month, read_trips_table,
+from ..sources.tables import (create_trips_table, delete_month, month_versions, read_trips_table,
                               read_zones_table, replace_months, replace_zones_table, stage,
                               write_metric_table)
 from .landing import stale_months
@@ -21,26 +21,19 @@ from .zones import (ZONE_MONTH_SCHEMA, refresh_zone_month_pickups, trips_by_zone
                     zone_map_layer)
 
 
-def _staging_root(table: str) -> str:
-    return f"{table.rstrip('/')}/_staging"
-
-
 def load_trip_month(spark: SparkSession, raw_path: str, month: str, table: str) -> tuple[str, int]:
     """Replace month ``month`` of the trips table with the conformed rows of one raw file.
 
-    The table is created if missing. Rows are conformed into a staging folder
-    (which fails, leaving the table untouched, if the file cannot be read),
-    then written over the month's partition alone. Returns the month and the
-    whole table's row count.
+    The table is created if missing. A file that cannot be read leaves it
+    untouched. Returns the month and the whole table's row count.
     """
-    create_trips_table(spark, table)
-    conformed = conform_trips(scan_trips_parquet(spark, raw_path), month)
-    staged, staged_path = stage(spark, conformed, _staging_root(table))
-    overwrite_month(spark, staged, table, month)
-    remove_own_dir(spark, staged_path)
+    backfill_trip_months(spark, {month: raw_path}, table)
     return month, read_trips_table(spark, table).count()
 
 
+VERSION_SCHEMA = "month string, version string"
+
+
 def load_zone_table(spark: SparkSession, csv_path: str, table: str) -> int:
     """Rebuild the zones table whole from the lookup CSV; return its row count."""
     zones = conform_zones(scan_zones_csv(spark, csv_path))
@@ -65,7 +58,7 @@ def backfill_trip_months(spark: SparkSession, month_files: dict[str, str], table
     combined = parts[0]
     for p in parts[1:]:
         combined = combined.unionByName(p)
-    replace_months(spark, combined, table, sorted(month_files), _staging_root(table))
+    replace_months(spark, combined, table, sorted(month_files))
 
 
 def delete_trip_month(spark: SparkSession, table: str, month: str) -> DataFrame:
@@ -92,9 +85,9 @@ def monthly_refresh(spark: SparkSession, month_files: dict[str, str], zones_csv:
     ``stale_months`` comes from the landing and load logs (``stale_file_months``)
     and defaults to the file months not yet in the table. Only
     those months are written; fresh months keep their rows. Pickups per
-    month and zone are kept under ``metrics_dir`` and recounted only for the
-    reloaded months (their partitions alone are read), so the zone totals
-    never rescan the whole trips table after the first run. Writes
+    month and zone are kept under ``metrics_dir`` and recounted for every month
+    whose files have changed since, by this job or by any other load, append or
+    delete, so the zone totals are right without a scan of the whole table. Writes
     ``trips_by_zone`` (Manhattan) and ``zone_map_layer`` under ``metrics_dir``
     and returns rows per month of the trips table after the refresh.
     """
@@ -109,8 +102,15 @@ def monthly_refresh(spark: SparkSession, month_files: dict[str, str], zones_csv:
     trips = read_trips_table(spark, table)
     zones = read_zones_table(spark, zones_table)
     counts_path = f"{metrics_dir}/zone_month_pickups"
-    first_run = not path_exists(spark, counts_path)
-    refresh_zone_month_pickups(trips, counts_path, None if first_run else sorted(to_load))
+    versions_path = f"{metrics_dir}/zone_month_versions"
+    versions = month_versions(spark, table)
+    if path_exists(spark, counts_path) and path_exists(spark, versions_path):
+        counted = {r.month: r.version for r in spark.read.schema(VERSION_SCHEMA).parquet(versions_path).collect()}
+        changed = [m for m in sorted(versions.keys() | counted.keys()) if versions.get(m) != counted.get(m)]
+    else:
+        changed = None
+    refresh_zone_month_pickups(trips, counts_path, changed)
+    spark.createDataFrame(list(versions.items()), VERSION_SCHEMA).write.mode("overwrite").parquet(versions_path)
     counts = spark.read.schema(ZONE_MONTH_SCHEMA).parquet(counts_path)
     write_metric_table(trips_by_zone_from_month_pickups(counts, zones), f"{metrics_dir}/trips_by_zone")
     by_zone = spark.read.parquet(f"{metrics_dir}/trips_by_zone")

@@ -8,9 +8,12 @@ month of the file they came in.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,14 +146,17 @@ def top_zones_per_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def week_over_week_change(weekly: DataFrame) -> DataFrame:
     """Each week's count beside the count of the week exactly seven days earlier.
 
-    An equi-join on ``period - 7 days`` finds the previous week, so a missing
-    week gives null rather than the previous row.
+    Every count is sent to its own week and to the next one and both are put together per
+    week, so a missing week gives null rather than the previous row, and weeks are computed once.
     """
-    cur = weekly.select("period", "num_trips")
-    prev = weekly.select(F.col("period").alias("prev_period"), F.col("num_trips").alias("prev_num_trips"))
-    joined = cur.join(prev, F.col("prev_period") == F.col("period") - F.expr("INTERVAL 7 DAYS"), "left")
-    return joined.select("period", "num_trips", "prev_num_trips",
-                         (F.col("num_trips") - F.col("prev_num_trips")).alias("change"))
+    sent = weekly.select(F.explode(F.array(
+        F.struct("period", "num_trips", F.lit(None).cast("bigint").alias("prev_num_trips")),
+        F.struct((F.col("period") + F.expr("INTERVAL 7 DAYS")).alias("period"),
+                 F.lit(None).cast("bigint").alias("num_trips"), F.col("num_trips").alias("prev_num_trips")))).alias("w"))
+    return (sent.select("w.*").groupBy("period")
+            .agg(F.max("num_trips").alias("num_trips"), F.max("prev_num_trips").alias("prev_num_trips"))
+            .where(F.col("num_trips").isNotNull())
+            .withColumn("change", F.col("num_trips") - F.col("prev_num_trips")))
 
 
 def week_over_week_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,19 +166,10 @@ def week_over_week_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def cumulative_weekly_trips(weekly: DataFrame) -> DataFrame:
     """Running total of trips over weeks in time order.
 
-    A two-level prefix sum: running totals within each year (a window per
-    year), plus the total of all earlier years from a running sum over the
-    small per-year table (one row per year).
+    The window has one row per calendar week, however many trips there are.
     """
-    w = weekly.select("period", "num_trips").withColumn("_y", F.year("period"))
-    within = w.withColumn("_run", F.sum("num_trips").over(
-        Window.partitionBy("_y").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)))
-    years = w.groupBy("_y").agg(F.sum("num_trips").alias("_ytot"))
-    before = years.select("_y", F.coalesce(F.sum("_ytot").over(
-        Window.orderBy("_y").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
-    # One row per year, known only after the weekly aggregation: adaptive execution broadcasts it.
-    return (within.join(before, "_y")
-            .select("period", "num_trips", (F.col("_run") + F.col("_before")).cast("bigint").alias("running_trips")))
+    so_far = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
+    return weekly.select("period", "num_trips", F.sum("num_trips").over(so_far).alias("running_trips"))
 
 
 def cumulative_weekly_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,10 +199,37 @@ def affected_weeks_after_reload_job(spark: SparkSession, data_dir: str) -> DataF
     return affected_weeks([trips], latest_month(trips))
 
 
+#: Pickup ranges that are pushed to one scan; beyond that the closest ones are merged.
+MOST_RANGES = 32
+
+
+def pickups_of_periods(trips: DataFrame, periods: DataFrame) -> DataFrame:
+    """Trips in ranges of pickup times that cover the given periods, for the scan to skip the rest.
+
+    Weeks in a row make one range. ``periods`` has one row per week.
+    """
+    epoch = F.lit("1970-01-01").cast("date")
+    days = sorted(r[0] for r in periods.where("period IS NOT NULL").select(
+        F.datediff(F.col("period").cast("date"), epoch)).distinct().collect())
+    if not days:
+        return trips.where(F.lit(False))
+    gaps = sorted((i for i in range(1, len(days)) if days[i] - days[i - 1] > 7),
+                  key=lambda i: days[i - 1] - days[i])[:MOST_RANGES - 1]
+    starts = [0, *sorted(gaps), len(days)]
+
+    def midnight(day: int) -> Column:
+        return F.date_add(epoch, day).cast("timestamp_ntz")
+
+    # A period is labelled with its Tuesday and begins on the Monday before.
+    ranges = [(F.col("pickup_datetime") >= midnight(days[a] - 1)) & (F.col("pickup_datetime") < midnight(days[b - 1] + 6))
+              for a, b in zip(starts, starts[1:], strict=False)]
+    return trips.where(reduce(or_, ranges))
+
+
 def weekly_totals_for_periods(trips: DataFrame, periods: DataFrame) -> DataFrame:
-    """Weekly totals restricted to the given periods (a small, broadcast list)."""
-    return weekly_totals(with_period(trips).join(broadcast_if_small(periods), "period", "left_semi")
-                         .drop("period"))
+    """Weekly totals restricted to the given periods (a small list), reading only their pickup ranges."""
+    return weekly_totals(with_period(pickups_of_periods(trips, periods))
+                         .join(broadcast_if_small(periods), "period", "left_semi").drop("period"))
 
 
 def refresh_weekly_totals(stored_path: str, trips_after: DataFrame, affected: DataFrame) -> None:
