@@ -63,8 +63,9 @@ class QualityModel:
 def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
     """Fit on a sample of about ``per_class`` good and as many bad labelled documents.
 
-    Rows without an id, a text or a quality are not used. Without both classes the
-    model is constant: the share of good labels, or a half without any.
+    Rows without an id, a text or a quality are not used. However few texts a class has, the
+    model learns from them. Only without any text of one class is it constant: the share of good labels, or a
+    half without any.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     counts = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
@@ -76,23 +77,25 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PE
             .join(F.broadcast(picked), "doc_id").collect())
     rows.sort(key=lambda row: (zlib.crc32(str(row["doc_id"]).encode()), row["text"]))  # a fixed shuffle
     texts = [[row["text"].encode() for row in rows if row["quality"] == quality] for quality in (1, 0)]
-    if min(map(len, texts)) < 20:
+    fewest = min(map(len, texts))
+    if not fewest:
         return constant
     dictionaries = []
     for own in texts:
-        samples = own[:2 * len(own) // 5]
+        samples = own[:max(1, 2 * len(own) // 5)]
         size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 8)
         try:
             dictionaries.append(zstandard.train_dictionary(size, samples, level=3).as_bytes())
         except zstandard.ZstdError:  # too little text to select from: the texts themselves serve as dictionary
             dictionaries.append(b"\n".join(samples)[:DICTIONARY_BYTES])
     model = QualityModel((dictionaries[0], dictionaries[1]))
-    rest = [own[2 * len(own) // 5:] for own in texts]
+    rest = [own[max(1, 2 * len(own) // 5):] or own for own in texts]  # a sole text serves for both
     features = model.features(rest[0] + rest[1])
     good = np.repeat([1.0, 0.0], [len(rest[0]), len(rest[1])])
     weight = np.repeat([counts[1] / len(rest[0]), counts[0] / len(rest[1])], [len(rest[0]), len(rest[1])])
     model.centre, model.spread = features.mean(0), features.std(0) + 1e-9
-    model.weights = fit_logistic((features - model.centre) / model.spread, good, weight * len(good) / weight.sum())
+    model.weights = fit_logistic((features - model.centre) / model.spread, good, weight * len(good) / weight.sum(),
+                                 ridge=max(1e-2, 25 / fewest ** 2))  # few texts must not decide too much
     return model
 
 
