@@ -1,8 +1,8 @@
 """Main text of web pages, by a style tree of each site.
 
 The pages of one host are merged into a tree of their layout elements. A branch
-whose content hardly changes while the pages around it do is part of the site's
-frame, and is removed from every page; so are branches whose element or class says
+that is on many pages and whose content hardly changes while the pages around it do is part of the
+site's frame, and is removed from every page; so are branches whose element or class says
 that they are no article text.
 """
 
@@ -35,6 +35,8 @@ MARKS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcr
                   "complementary contentinfo".split())
 #: A branch goes if its content varies less than this share of how much the pages vary.
 LEAST_IMPORTANCE = 0.2
+#: Share of a site's distinct pages that a branch of its frame must be on.
+LEAST_SHARE = 0.25
 #: Branches to remove that may be sent to every task; beyond that they are joined by host.
 BROADCAST_BRANCHES = 50_000
 
@@ -127,7 +129,9 @@ def _branches(pages: DataFrame) -> DataFrame:
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """Every layout branch of every host: host, path, pages, importance.
+    """Every layout branch of every host: host, path, pages, share, importance.
+
+    share is how many of the host's distinct pages have the branch.
 
     Importance is the entropy of the branch's content over that of the pages that have
     it: near 1 for text that changes with the page, 0 for text that stays the same. It is
@@ -138,11 +142,15 @@ def style_tree(pages: DataFrame) -> DataFrame:
         F.struct(F.lit(False).alias("own"), F.col("page").alias("value")))).alias("seen"))
     counted = branches.groupBy("host", "path", "seen.own", "seen.value").agg(F.count("*").alias("n"))
     surprise = F.sum(F.col("n") * F.log2("n"))
-    entropies = counted.groupBy("host", "path", "own").agg(F.sum("n").alias("pages"), surprise.alias("repeats"))
+    entropies = counted.groupBy("host", "path", "own").agg(
+        F.sum("n").alias("pages"), surprise.alias("repeats"), F.count("*").alias("distinct"))
+    sites = counted.where("NOT own").select("host", "value").distinct().groupBy("host").agg(F.count("*").alias("site"))
     entropy = F.log2("pages") - F.col("repeats") / F.col("pages")
     own, page = F.sum(F.when(F.col("own"), entropy)), F.sum(F.when(~F.col("own"), entropy))
     return entropies.groupBy("host", "path").agg(
-        F.max("pages").alias("pages"), F.when(page > 1e-9, own / page).otherwise(1.0).alias("importance"))
+        F.max("pages").alias("pages"), F.max(F.when(~F.col("own"), F.col("distinct"))).alias("distinct"),
+        F.when(page > 1e-9, own / page).otherwise(1.0).alias("importance")).join(sites, "host").select(
+        "host", "path", "pages", (F.col("distinct") / F.col("site")).alias("share"), "importance")
 
 
 def extract_main_text(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE) -> DataFrame:
@@ -154,7 +162,7 @@ def extract_main_text(pages: DataFrame, least_importance: float = LEAST_IMPORTAN
     """
     hosted = pages.select("page_id", "url", "html", page_host(F.col("url")).alias("host"))
     tree = style_tree(hosted.select("host", "html"))
-    frame = tree.where(F.col("importance") < least_importance).groupBy("host").agg(
+    frame = tree.where((F.col("importance") < least_importance) & (F.col("share") >= LEAST_SHARE)).groupBy("host").agg(
         F.collect_set("path").alias("frame")).checkpoint()
     if (frame.agg(F.sum(F.size("frame"))).first()[0] or 0) <= BROADCAST_BRANCHES:
         frame = F.broadcast(frame)
