@@ -19,26 +19,28 @@ from taxilake.llm.packing import pack_documents
 from taxilake.llm.quality import score_quality, train_quality
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is among the kept ones, with their own columns."""
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Rows that have themselves as doc_id, so that each is judged by its own text, whatever its id."""
+    return docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts, learnt from the labels."""
     model = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _only(docs, score_quality(docs, model).where("predicted = 1"))
+    return score_quality(_whole_rows(docs), model).where("predicted = 1").select("doc_id.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the model knows; their predicted language becomes lang."""
-    found = identify_languages(docs, train_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return _only(docs, found)
+    found = identify_languages(_whole_rows(docs), train_languages(docs))
+    return found.where(F.col("lang_pred") != UNKNOWN).select("doc_id.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates; repeated rows of it count once."""
-    return _only(docs, near_duplicates(docs).where("kept")).dropDuplicates(["doc_id"])
+    """One row of each group of near-duplicates; rows that share an id or have none are compared like any others."""
+    numbered = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-rows")
+    kept = near_duplicates(numbered.select(F.col("row_number").alias("doc_id"), "text")).where("kept")
+    return numbered.join(kept.select(F.col("doc_id").alias("row_number")), "row_number", "left_semi").select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
