@@ -24,8 +24,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 #: 32 bands of 4 hashes miss a pair of similarity 0.75 once in 190,000 times.
 BANDS, BAND_HASHES = 32, 4
-#: Estimates from 256 four-bit hashes stray by 0.028; pairs estimated below this are not confirmed.
-SKETCH_HASHES, LEAST_ESTIMATE = 256, 0.67
+#: Estimates from 256 four-bit hashes stray by 0.028; pairs estimated below this, over 5 times that away, are not confirmed.
+SKETCH_HASHES, LEAST_ESTIMATE = 256, 0.60
 #: Documents of one bucket that are compared at once; fuller buckets are dealt out.
 TILE_DOCUMENTS = 4096
 #: Documents whose ids may be sent to every task to read only their texts; beyond that all texts are shuffled.
