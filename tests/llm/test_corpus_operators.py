@@ -102,6 +102,18 @@ def test_base_scores_are_exact(spark, odd_docs):
     assert all(r.train_tokens == total and r.score < 0 for r in found)
 
 
+def test_scores_know_which_words_follow_each_other(spark):
+    rng = np.random.default_rng(1)
+
+    def pairs(shift):
+        return " ".join(f"a{i} b{(i + shift) % 40}" for i in rng.permutation(40))
+
+    docs = spark.createDataFrame([(i, pairs(0)) for i in range(40)] + [(100, pairs(0)), (101, pairs(7))],
+                                 "doc_id long, text string")
+    score = {r.doc_id: r.score for r in context_mixing.score_texts(docs, F.col("doc_id") < 100).collect()}
+    assert score[100] > score[101] + 10
+
+
 def test_quality_and_language_on_held_out_rows(spark, tables_root, odd_docs):
     folder = f"{tables_root}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
