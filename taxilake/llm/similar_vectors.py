@@ -122,6 +122,30 @@ def _spanning_links(hits: np.ndarray, rows: np.ndarray, columns: np.ndarray) ->
         root = now
 
 
+def meetings(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vectors at home in each cell and visitors of it, dealt out so that every tile of one meets every tile of the other.
+
+    ``placed`` has vec_id, embedding, n and cells, the first of which is the vector's home.
+    """
+    own = placed.select("vec_id", "embedding", "n", F.col("cells")[0].alias("cell"))
+    visitors = placed.select(F.col("vec_id").alias("vec_id"), F.col("embedding").alias("embedding"),
+                             F.col("n").alias("n"), F.explode("cells").alias("cell"))
+
+    def tiles(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_VECTORS).cast("int").alias(name))
+
+    # A row per cell that has vectors, of which there are few: CELL_VECTORS are aimed at for each.
+    both = stored(tiles(own, "own_tiles").join(tiles(visitors, "visiting_tiles"), "cell"), "tiles")
+
+    def dealt(rows: DataFrame, mine: str, others: str) -> DataFrame:
+        return (rows.join(F.broadcast(both), "cell")
+                .withColumn(f"{mine}_tile", F.pmod(F.xxhash64("vec_id"), f"{mine}_tiles").cast("int"))
+                .withColumn(f"{others}_tile", F.explode(F.sequence(F.lit(0), F.col(f"{others}_tiles") - 1)))
+                .select("cell", "own_tile", "visiting_tile", "vec_id", "embedding", "n"))
+
+    return dealt(own, "own", "visiting"), dealt(visitors, "visiting", "own")
+
+
 def linked_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Vectors of cosine ``similarity`` or more: vec_id, n_links, component_id, kept.
 
@@ -144,6 +168,11 @@ def linked_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFr
     sample = np.stack(sample["embedding"]).astype(float) if len(sample) else np.eye(sizes["n"])
     index = MultiIndex.fit(sample / np.linalg.norm(sample, axis=1, keepdims=True), total, similarity)
 
+    # Equal vectors go on as one, the smallest; n counts them.
+    classes = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n")), "distinct")
+    copies = stored(usable.select(F.col("vec_id").alias("copy"), "embedding").join(classes.where("n > 1"), "embedding")
+                    .select(F.col("copy").alias("vec_id"), F.col("vec_id").alias("first"), "n"), "copies")
+
     def place_in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
@@ -152,24 +181,12 @@ def linked_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFr
             x /= np.linalg.norm(x, axis=1, keepdims=True)
             first, second = index.distances(x)
             cells = [nearest_cells(a, b, index.visits) for a, b in zip(first, second, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["embedding"], pa.array(cells, pa.list_(pa.int32()))],
-                                             ["vec_id", "embedding", "cells"])
-
-    placed = stored(usable.mapInArrow(place_in_cells, f"vec_id long, embedding {_kind(vectors)}, cells array<int>"),
-                    "cells")
-    # Full cells are dealt out in tiles, and every tile of vectors meets every tile of visitors.
-    tiles = placed.groupBy(F.col("cells")[0].alias("cell")).agg(
-        F.ceil(F.count("*") / TILE_VECTORS).cast("int").alias("tiles"))
-    own = placed.select("vec_id", "embedding", F.col("cells")[0].alias("cell"))
-    visitors = placed.select(F.col("vec_id").alias("vec_id"), F.col("embedding").alias("embedding"),
-                             F.explode("cells").alias("cell"))
+            yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["embedding"], batch["n"], pa.array(cells, pa.list_(pa.int32()))],
+                                             ["vec_id", "embedding", "n", "cells"])
 
-    def dealt(rows: DataFrame, mine: str, others: str) -> DataFrame:
-        return (rows.join(F.broadcast(tiles), "cell")  # a row per cell, of which there are total / CELL_VECTORS
-                .withColumn(mine, F.pmod(F.xxhash64("vec_id"), "tiles").cast("int"))
-                .withColumn(others, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-                .select("cell", "own_tile", "visiting_tile", "vec_id", "embedding")
-                .groupBy("cell", "own_tile", "visiting_tile"))
+    placed = stored(classes.mapInArrow(
+        place_in_cells, f"vec_id long, embedding {_kind(vectors)}, n long, cells array<int>"), "cells")
+    here, visiting = (rows.groupBy("cell", "own_tile", "visiting_tile") for rows in meetings(placed))
 
     def verify(here: pa.Table, visiting: pa.Table) -> pa.Table:
         empty = pd.DataFrame({"vec_id": np.zeros(0, np.int64), "other": np.zeros(0, np.int64), "n": np.zeros(0, np.int64)})
@@ -182,17 +199,20 @@ def linked_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFr
                 part = ids[start:start + TILE_VECTORS]
                 hits = (y[start:start + TILE_VECTORS] @ x.T >= similarity) & (part[:, None] != own_ids)
                 if hits.any():
-                    links = hits.sum(1)
+                    links = hits @ here["n"].to_numpy()
                     found += [_spanning_links(hits, part, own_ids).assign(n=0),
                               pd.DataFrame({"vec_id": part, "other": part, "n": links})[links > 0]]
         return pa.Table.from_pandas(pd.concat(found).astype(np.int64), preserve_index=False)
 
-    found = stored(dealt(own, "own_tile", "visiting_tile").cogroup(dealt(visitors, "visiting_tile", "own_tile"))
-                   .applyInArrow(verify, "vec_id long, other long, n long"), "found")
-    groups = connected_components(found.select(F.col("vec_id").alias("u"), F.col("other").alias("v")))
-    counts = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-    return (everyone.join(counts, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    found = stored(here.cogroup(visiting).applyInArrow(verify, "vec_id long, other long, n long"), "found")
+    groups = connected_components(found.select(F.col("vec_id").alias("u"), F.col("other").alias("v")).unionByName(
+        copies.select(F.col("vec_id").alias("u"), F.col("first").alias("v"))))
+    counts = found.groupBy(F.col("vec_id").alias("first")).agg(F.sum("n").alias("links"))
+    everyone = (everyone.join(copies, "vec_id", "left").withColumn("first", F.coalesce("first", "vec_id"))
+                .join(counts, "first", "left")
+                .select("vec_id", (F.coalesce("links", F.lit(0)) + F.coalesce("n", F.lit(1)) - 1).alias("n_links")))
+    return (everyone.join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+            .select("vec_id", "n_links",
                     F.coalesce("component", "vec_id").alias("component_id"),
                     F.coalesce(F.col("component") == F.col("vec_id"), F.lit(True)).alias("kept")))
 
