@@ -44,7 +44,12 @@ class Pieces:
 
 def lowered_words(texts: pa.Array) -> Pieces:
     """Words between blanks, tabs and line ends (bytes 0x20 and 0x09 to 0x0D), A-Z lower-cased; null is empty."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    return plain_words(pc.ascii_lower(texts))
+
+
+def plain_words(texts: pa.Array) -> Pieces:
+    """Words between blanks, tabs and line ends as they are written; null is empty."""
+    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     words = split.flatten()
     offsets = np.asarray(split.offsets).astype(np.int64)
     offsets -= offsets[0]
