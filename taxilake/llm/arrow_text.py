@@ -17,13 +17,14 @@ _SPACE = r"[\s\v\x1c-\x1f\x{85}\p{Z}]"
 _IRREGULAR = rf" (?:{_SPACE}|$)|{_SPACE} |^ |\x01"
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each part holds at most ``max_bytes`` of text, or a single row."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES,
+                beside: str | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each part holds at most ``max_bytes`` of text, that of ``beside`` included, or a single row."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        sizes = sum(pc.fill_null(pc.binary_length(batch[name]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+                    for name in (column, beside) if name)
         ends = np.cumsum(sizes, dtype=np.int64)
         start = 0
         while start < batch.num_rows:

@@ -34,6 +34,8 @@ BROADCAST_DOCUMENTS = 1_000_000
 _DRAWN = np.random.default_rng(20).integers(1, 1 << 32, (2, SKETCH_HASHES), dtype=np.uint32)
 _FACTORS, _SHIFTS = _DRAWN[0] | np.uint32(1), _DRAWN[1]
 _SHINGLES_AT_ONCE = 1 << 15
+#: Text whose shingles a task holds at once, at some 13 bytes for each of text.
+_TEXT_AT_ONCE = 2 << 20
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -97,7 +99,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, set_hash (128 bits of the whole set), bands, sketch (4 bits of each hash)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=_TEXT_AT_ONCE):
             values, starts = shingle_sets(batch["text"])
             counts = np.diff(starts)
             full = np.flatnonzero(counts)
@@ -201,7 +203,7 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, similarity: int = SIMILAR
             .join(texts.select(F.col("u").alias("v"), F.col("text").alias("other")), "v"))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=_TEXT_AT_ONCE, beside="other"):
             counts, keys, rows = [], [], []
             for column in ("text", "other"):
                 values, starts = shingle_sets(batch[column])
