@@ -78,29 +78,13 @@ def stale_file_months(landed: DataFrame, loads: DataFrame, feed: str) -> list[st
     return sorted(r[0] for r in rows)
 
 
-def monthly_refresh(spark: SparkSession, month_files: dict[str, str], zones_csv: str, table: str,
-                    zones_table: str, metrics_dir: str, stale_months: list[str] | None = None) -> DataFrame:
-    """The monthly update: reload stale months, rebuild zones, recompute zone counts and the map layer.
+def refresh_zone_results(spark: SparkSession, table: str, zones: DataFrame, metrics_dir: str) -> None:
+    """Bring the stored Manhattan zone counts and map layer up to date with the trips table.
 
-    ``stale_months`` comes from the landing and load logs (``stale_file_months``)
-    and defaults to the file months not yet in the table. Only
-    those months are written; fresh months keep their rows. Pickups per
-    month and zone are kept under ``metrics_dir`` and recounted for every month
-    whose files have changed since, by this job or by any other load, append or
-    delete, so the zone totals are right without a scan of the whole table. Writes
-    ``trips_by_zone`` (Manhattan) and ``zone_map_layer`` under ``metrics_dir``
-    and returns rows per month of the trips table after the refresh.
+    Pickups per month and zone are kept under ``metrics_dir`` and recounted for every month
+    whose files have changed since, by whatever load, append or delete, so the zone totals
+    are right without a scan of the whole table.
     """
-    create_trips_table(spark, table)
-    if stale_months is None:
-        loaded = {r[0] for r in read_trips_table(spark, table).select("partition_date").distinct().collect()}
-        stale_months = [m for m in month_files if m not in loaded]
-    to_load = {m: month_files[m] for m in stale_months if m in month_files}
-    if to_load:
-        backfill_trip_months(spark, to_load, table)
-    load_zone_table(spark, zones_csv, zones_table)
-    trips = read_trips_table(spark, table)
-    zones = read_zones_table(spark, zones_table)
     counts_path = f"{metrics_dir}/zone_month_pickups"
     versions_path = f"{metrics_dir}/zone_month_versions"
     versions = month_versions(spark, table)
@@ -109,10 +93,35 @@ def monthly_refresh(spark: SparkSession, month_files: dict[str, str], zones_csv:
         changed = [m for m in sorted(versions.keys() | counted.keys()) if versions.get(m) != counted.get(m)]
     else:
         changed = None
-    refresh_zone_month_pickups(trips, counts_path, changed)
+    refresh_zone_month_pickups(read_trips_table(spark, table), counts_path, changed)
     spark.createDataFrame(list(versions.items()), VERSION_SCHEMA).write.mode("overwrite").parquet(versions_path)
     counts = spark.read.schema(ZONE_MONTH_SCHEMA).parquet(counts_path)
     write_metric_table(trips_by_zone_from_month_pickups(counts, zones), f"{metrics_dir}/trips_by_zone")
     by_zone = spark.read.parquet(f"{metrics_dir}/trips_by_zone")
     zone_map_layer(by_zone).write.mode("overwrite").parquet(f"{metrics_dir}/zone_map_layer")
+
+
+def monthly_refresh(spark: SparkSession, month_files: dict[str, str], zones_csv: str, table: str,
+                    zones_table: str, metrics_dir: str, stale_months: list[str] | None = None,
+                    landed: DataFrame | None = None, loads: DataFrame | None = None,
+                    feed: str | None = None) -> DataFrame:
+    """The monthly update: reload stale months, rebuild zones, recompute zone counts and the map layer.
+
+    With the landing and load logs, months of ``feed`` are stale when their file was landed but
+    never loaded, or landed again since; file months not yet in the table are stale
+    in any case, unless ``stale_months`` says which are. Only those are written; fresh months keep their rows. Writes
+    ``trips_by_zone`` (Manhattan) and ``zone_map_layer`` under ``metrics_dir``
+    and returns rows per month of the trips table after the refresh.
+    """
+    create_trips_table(spark, table)
+    if stale_months is None:
+        loaded = {r[0] for r in read_trips_table(spark, table).select("partition_date").distinct().collect()}
+        stale_months = set(month_files) - loaded
+        if landed is not None:
+            stale_months |= set(stale_file_months(landed, loads, feed))
+    to_load = {m: path for m, path in month_files.items() if m in stale_months}
+    if to_load:
+        backfill_trip_months(spark, to_load, table)
+    load_zone_table(spark, zones_csv, zones_table)
+    refresh_zone_results(spark, table, read_zones_table(spark, zones_table), metrics_dir)
     return partition_counts(read_trips_table(spark, table))
