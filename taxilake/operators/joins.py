@@ -24,7 +24,7 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
 
 
 def join_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Left join of trips to every zone row with the pickup id; unmatched and null ids keep one row."""
+    """Left join of trips, or counts of them, to every zone row with the pickup id; unmatched and null ids keep one row."""
     z = zones.withColumnRenamed("zone_id", "_zone_id")
     joined = trips.join(broadcast_if_small(z), trips["pickup_zone_id"] == z["_zone_id"], "left")
     return joined.drop("_zone_id")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.aggregates import table_row_count
 from ..operators.conform import conform_trips, conform_zones
 from ..session import path_exists, remove_own_dir
 from ..sources.raw import scan_trips_parquet, scan_zones_csv
@@ -28,7 +29,7 @@ def load_trip_month(spark: SparkSession, raw_path: str, month: str, table: str)
     untouched. Returns the month and the whole table's row count.
     """
     backfill_trip_months(spark, {month: raw_path}, table)
-    return month, read_trips_table(spark, table).count()
+    return month, table_row_count(read_trips_table(spark, table))
 
 
 VERSION_SCHEMA = "month string, version string"

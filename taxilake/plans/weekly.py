@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from ..functions.dates import week_period
 from ..operators.aggregates import weekly_sums, weekly_totals, with_period
 from ..operators.calendar import week_keys
-from ..operators.joins import broadcast_if_small
+from ..operators.joins import broadcast_if_small, join_pickup_zone
+from ..operators.sorts import sort_results
 from ..schemas import WEEKLY_SCHEMA
 from ..session import run_dir
 from ..sources.tables import write_metric_table
@@ -51,7 +52,7 @@ def trips_by_week(trips: DataFrame, keys: list[str] | None = None) -> DataFrame:
     keys = keys if keys is not None else week_keys()
     if not keys:
         return trips.sparkSession.createDataFrame([], WEEKLY_SCHEMA)
-    return weekly_totals(filter_week_keys(trips, keys)).orderBy("period")
+    return sort_results(weekly_totals(filter_week_keys(trips, keys)), ["period"])
 
 
 def publish_trips_by_week(trips: DataFrame, path: str, keys: list[str] | None = None) -> int:
@@ -92,9 +93,7 @@ def weekly_totals_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
     lookup; unmatched and null ids keep one pairing with a null borough.
     """
     per_id = weekly_sums(with_period(trips), "pickup_zone_id")
-    boroughs = zones.where(F.col("zone_id").isNotNull()).select(
-        F.col("zone_id").alias("pickup_zone_id"), F.col("borough").alias("pickup_borough"))
-    paired = per_id.join(broadcast_if_small(boroughs), "pickup_zone_id", "left")
+    paired = join_pickup_zone(per_id, zones.select("zone_id", F.col("borough").alias("pickup_borough")))
     return (paired.groupBy("period", "pickup_borough").agg(
         F.sum("num_trips").cast("bigint").alias("num_trips"),
         F.sum("passenger_count").alias("passenger_count"),

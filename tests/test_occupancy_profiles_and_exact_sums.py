@@ -124,6 +124,17 @@ def test_awkward_values(spark, values, total):
         assert bits(row.total_amount) == bits(total)
 
 
+def test_calendars_and_manifest(spark):
+    from taxilake.operators.calendar import month_keys, week_calendar, week_keys
+    from taxilake.sources.landing import source_manifest
+
+    entries = source_manifest(spark, "s3://raw/{month}.parquet", "{month}", ("s3://raw/zones.csv", "zones")).collect()
+    assert [r.fetched_month for r in entries] == [*month_keys(), None] and len(entries) == 16
+    weeks = week_calendar(spark).collect()
+    assert [r.key for r in weeks] == week_keys() and len(weeks) == 65
+    assert all((r.window_end - r.window_start).days == 7 for r in weeks)
+
+
 def test_manifest_files_settle_by_entry(spark, scratch):
     from taxilake.sources.landing import land_manifest, source_manifest
 
@@ -131,8 +142,8 @@ def test_manifest_files_settle_by_entry(spark, scratch):
     for name, body in {"2023-01": b"old\r\n", "2023-02": b"", "zones": "né".encode()}.items():
         with open(f"{scratch}/source/{name}", "wb") as file:
             file.write(body)
-    first = source_manifest(spark, ["2023-01", "2023-02", "2023-03"], f"{scratch}/source/{{month}}", "trips/{month}.csv",
-                            (f"{scratch}/source/zones", "zones.csv"))
+    first = source_manifest(spark, f"{scratch}/source/{{month}}", "trips/{month}.csv", (f"{scratch}/source/zones", "zones.csv"),
+                            ["2023-01", "2023-02", "2023-03"])
     # A second entry for the first month's path, one that answers nothing, and a size that is announced wrongly.
     more = spark.createDataFrame([(7, "2023-01", f"{scratch}/source/zones", "trips/2023-01.csv", 2),
                                   (8, "2023-01", f"{scratch}/source/none", "trips/2023-01.csv", None)], first.schema)
