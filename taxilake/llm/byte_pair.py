@@ -57,6 +57,7 @@ class ByteBpe:
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
         self.never = len(ranks) + 256
+        self.reach = max(map(len, ranks))
         # The two parts that merge last into each token. Tokens that merging never yields
         # can only be whole words, which are looked up first.
         self.halves = {token: halves for token in ranks
@@ -116,10 +117,10 @@ class ByteBpe:
             return [whole]
         size, text = len(word), word.decode("latin-1")
         longest, sizes, shorter = self.matches.iter_long, self.sizes, self.shorter
-        known, adjacent = self.fits.get, self.adjacent
+        known, adjacent, reach = self.fits.get, self.adjacent, self.reach
         dead = bytearray(size + 1)
         out: list[int] = []
-        at, token = 0, next(longest(text))[1]
+        at, token = 0, next(longest(text[:reach]))[1]
         while at < size:
             while token >= 0:
                 end = at + sizes[token]
@@ -130,7 +131,7 @@ class ByteBpe:
                 out.append(token)
                 at = end
                 if at < size:  # every byte is a token, so the first match starts here
-                    token = next(longest(text, at))[1]
+                    token = next(longest(text[at:at + reach]))[1]
             else:  # nothing fits here: the token before must be shorter
                 dead[at] = 1
                 last = out.pop()
