@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ CELL_VECTORS = 1024
 TARGET_RECALL = 0.99
 #: Vectors of a cell that meet in one task; fuller cells are dealt out.
 TILE_VECTORS = 2048
+#: Distances to cells that the driver holds while it fits an index.
+_DISTANCES_AT_ONCE = 1 << 22
 
 
 def nearest_cells(first: np.ndarray, second: np.ndarray, count: int) -> list[int]:
@@ -88,13 +91,20 @@ class MultiIndex:
         aside -= (aside * sample).sum(1, keepdims=True) * sample
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
         home = index.homes(similarity * sample + np.sqrt(1 - similarity ** 2) * aside)
-        first, second = index.distances(sample)
-        reached = first[:, :, None] + second[:, None, :]
-        reached = reached.reshape(len(sample), -1)
-        place = (reached < reached[np.arange(len(sample)), home][:, None]).sum(1) + 1
+        place = np.empty(len(sample), np.int64)
+        step = max(1, _DISTANCES_AT_ONCE // codes ** 2)
+        for start in range(0, len(sample), step):
+            part = slice(start, start + step)
+            first, second = index.distances(sample[part])
+            reached = (first[:, :, None] + second[:, None, :]).reshape(len(first), -1)
+            place[part] = (reached < reached[np.arange(len(first)), home[part]][:, None]).sum(1) + 1
         index.visits = int(np.quantile(place, recall, method="higher"))
         return index
 
+    @property
+    def cells(self) -> int:
+        return len(self.first) * len(self.second)
+
     def distances(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         half = x.shape[1] // 2
         return _distances(x[:, :half], self.first), _distances(x[:, half:], self.second)
@@ -146,27 +156,37 @@ def meetings(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dealt(own, "own", "visiting"), dealt(visitors, "visiting", "own")
 
 
+def _fitted(usable: DataFrame, similarity: float) -> dict[int, tuple[MultiIndex | None, int]]:
+    """For each length of vectors its index, and the number of its first cell.
+
+    Lengths with too few vectors for more than one cell, and vectors of one component, have no index but one cell.
+    """
+    fitted, cells = {}, 0
+    for length, total in sorted(usable.groupBy(F.size("embedding")).count().collect()):
+        index = None
+        if length > 1 and total > CELL_VECTORS:
+            place = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) / (1 << 30)
+            own = usable.where((F.size("embedding") == length) & (place < SAMPLE_VECTORS / total))
+            sample = own.orderBy("vec_id").toPandas()["embedding"]
+            sample = np.stack(sample).astype(float) if len(sample) else np.eye(length)
+            index = MultiIndex.fit(sample / np.linalg.norm(sample, axis=1, keepdims=True), total, similarity)
+        fitted[length] = (index, cells)
+        cells += index.cells if index else 1
+    return fitted
+
+
 def linked_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Vectors of cosine ``similarity`` or more: vec_id, n_links, component_id, kept.
 
     n_links counts the other vectors linked directly; component_id is the smallest
     vec_id reachable by links, and kept marks that vector. Vectors that are null, zero or
-    hold null or non-finite components link with nothing, nor do vectors of another length
-    than most. Rows that share a vec_id are one vector, the smallest; other columns
+    hold null or non-finite components link with nothing; others link with vectors of their own
+    length. Rows that share a vec_id are one vector, the smallest; other columns
     are ignored.
     """
     usable = usable_vectors(vectors).where(F.exists("embedding", lambda x: x != 0))
-    sizes = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     everyone = vectors.select("vec_id").distinct()
-    if sizes is None or sizes["n"] < 2:
-        return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                               F.lit(True).alias("kept"))
-    total = sizes["count"]
-    usable = usable.where(F.size("embedding") == sizes["n"])
-    place = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) / (1 << 30)
-    sample = usable.where(place < SAMPLE_VECTORS / total).orderBy("vec_id").toPandas()
-    sample = np.stack(sample["embedding"]).astype(float) if len(sample) else np.eye(sizes["n"])
-    index = MultiIndex.fit(sample / np.linalg.norm(sample, axis=1, keepdims=True), total, similarity)
+    indexes = _fitted(usable, similarity)
 
     # Equal vectors go on as one, the smallest; n counts them.
     classes = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n")), "distinct")
@@ -177,12 +197,17 @@ def linked_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFr
         for batch in batches:
             if not batch.num_rows:
                 continue
-            x = matrix(batch["embedding"])
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
-            first, second = index.distances(x)
-            cells = [nearest_cells(a, b, index.visits) for a, b in zip(first, second, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["embedding"], batch["n"], pa.array(cells, pa.list_(pa.int32()))],
-                                             ["vec_id", "embedding", "n", "cells"])
+            lengths = pc.list_value_length(batch["embedding"]).to_numpy()
+            for length in np.unique(lengths):
+                own, (index, start) = batch.filter(pa.array(lengths == length)), indexes[length]
+                cells = [[start]] * own.num_rows
+                if index:
+                    x = matrix(own["embedding"])
+                    x /= np.linalg.norm(x, axis=1, keepdims=True)
+                    cells = [[start + cell for cell in nearest_cells(a, b, index.visits)]
+                             for a, b in zip(*index.distances(x), strict=True)]
+                yield pa.RecordBatch.from_arrays([own["vec_id"], own["embedding"], own["n"], pa.array(cells, pa.list_(pa.int32()))],
+                                                 ["vec_id", "embedding", "n", "cells"])
 
     placed = stored(classes.mapInArrow(
         place_in_cells, f"vec_id long, embedding {_kind(vectors)}, n long, cells array<int>"), "cells")
