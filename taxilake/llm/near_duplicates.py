@@ -26,13 +26,22 @@ SIMILARITY = 75
 BANDS, BAND_HASHES = 32, 4
 #: Estimates from 256 four-bit hashes stray by 0.028; pairs estimated below this, over 5 times that away, are not confirmed.
 SKETCH_HASHES, LEAST_ESTIMATE = 256, 0.60
+#: Documents of large groups are told apart by finer sketches, whose estimates stray by 0.01: again 5 times that below.
+FINE_HASHES, LEAST_FINE_ESTIMATE = 2048, 0.70
 #: Documents of one bucket that are compared at once; fuller buckets are dealt out.
 TILE_DOCUMENTS = 4096
 #: Documents whose ids may be sent to every task to read only their texts; beyond that all texts are shuffled.
 BROADCAST_DOCUMENTS = 1_000_000
 
-_DRAWN = np.random.default_rng(20).integers(1, 1 << 32, (2, SKETCH_HASHES), dtype=np.uint32)
-_FACTORS, _SHIFTS = _DRAWN[0] | np.uint32(1), _DRAWN[1]
+
+
+def _drawn(seed: int, hashes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Odd factors and shifts of universal hash functions."""
+    drawn = np.random.default_rng(seed).integers(1, 1 << 32, (2, hashes), dtype=np.uint32)
+    return drawn[0] | np.uint32(1), drawn[1]
+
+
+_COARSE, _FINE = _drawn(20, SKETCH_HASHES), _drawn(21, FINE_HASHES)
 _SHINGLES_AT_ONCE = 1 << 15
 #: Text whose shingles a task holds at once, at some 13 bytes for each of text.
 _TEXT_AT_ONCE = 2 << 20
@@ -81,20 +90,27 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return value[new], np.searchsorted(row[new], np.arange(len(texts) + 1))
 
 
-def min_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def min_hashes(values: np.ndarray, starts: np.ndarray, functions: tuple[np.ndarray, np.ndarray] = _COARSE) -> np.ndarray:
     """The least value of each universal hash function over every set; sets must not be empty."""
-    out = np.empty((len(starts) - 1, SKETCH_HASHES), np.uint32)
+    factors, shifts = functions
+    out = np.empty((len(starts) - 1, len(factors)), np.uint32)
     short = (values >> np.uint64(32)).astype(np.uint32)
     row = 0
     while row < len(out):
         stop = max(row + 1, int(np.searchsorted(starts, starts[row] + _SHINGLES_AT_ONCE, side="right")) - 1)
         part, own = short[starts[row]:starts[stop]], starts[row:stop] - starts[row]
-        for k in range(SKETCH_HASHES):
-            out[row:stop, k] = np.minimum.reduceat(part * _FACTORS[k] + _SHIFTS[k], own)
+        for k in range(len(factors)):
+            out[row:stop, k] = np.minimum.reduceat(part * factors[k] + shifts[k], own)
         row = stop
     return out
 
 
+def sketches(least: np.ndarray) -> np.ndarray:
+    """4 bits of each least value, 16 to a number."""
+    bits = (_mixed(least.astype(np.uint64)) & np.uint64(15)).reshape(len(least), -1, 16)
+    return (bits << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(2, dtype=np.uint64)
+
+
 def signatures(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, set_hash (128 bits of the whole set), bands, sketch (4 bits of each hash)."""
 
@@ -111,8 +127,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 for k in range(BAND_HASHES):
                     key = _mixed(key * np.uint64(31) + least[:, k:BANDS * BAND_HASHES:BAND_HASHES])
                 bands[full] = key
-                bits = (_mixed(least) & np.uint64(15)).reshape(len(full), -1, 16)
-                sketch[full] = (bits << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(2, dtype=np.uint64)
+                sketch[full] = sketches(least)
                 sums[full, 0] = np.add.reduceat(_mixed(values), starts[full])
                 sums[full, 1] = np.add.reduceat(_mixed(values + np.uint64(77)), starts[full])
             lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1]).cast(
@@ -136,13 +151,42 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 1 - differ / (SKETCH_HASHES * 15 / 16)
 
 
+def fine_sketches(docs: DataFrame) -> DataFrame:
+    """doc_id and fine, a sketch of many hashes, of documents with shingles."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, max_bytes=_TEXT_AT_ONCE):
+            values, starts = shingle_sets(batch["text"])
+            full = np.flatnonzero(np.diff(starts))
+            if len(full):
+                fine = sketches(min_hashes(values, np.append(starts[full], len(values)), _FINE)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(full)), pa.FixedSizeListArray.from_arrays(
+                    pa.array(fine.ravel()), fine.shape[1]).cast(pa.list_(pa.int64()))], ["doc_id", "fine"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        sign, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fine array<long>")
+
+
+def _finely_similar(fine: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs of rows may be similar by their finer sketches; a row of zeros, without one, may be to all."""
+    out, known = np.ones(len(a), bool), fine.any(1)
+    for start in range(0, len(a), 4096):
+        one, other = a[start:start + 4096], b[start:start + 4096]
+        bits = fine[one] ^ fine[other]
+        bits |= bits >> np.uint64(2)
+        bits |= bits >> np.uint64(1)
+        differ = np.bitwise_count(bits & np.uint64(0x1111111111111111)).sum(1, dtype=np.int64)
+        out[start:start + 4096] = (1 - differ / (FINE_HASHES * 15 / 16) >= LEAST_FINE_ESTIMATE) | ~known[one] | ~known[other]
+    return out
+
+
 def _similar_in_bucket(band: int, rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of one bucket's tile that may be similar and lie in two components, larger id first.
 
     A pair that also meets in an earlier band is left to that one.
     """
     ids, parts, tile = (rows[name].to_numpy() for name in ("doc_id", "component", "tile"))
-    sketch, bands = (matrix(rows[name].combine_chunks(), np.int64).view(np.uint64) for name in ("sketch", "bands"))
+    sketch, bands, fine = (matrix(rows[name].combine_chunks(), np.int64).view(np.uint64) for name in ("sketch", "bands", "fine"))
     two = tile.min() != tile.max()
     for start in range(0, len(ids), 256):
         own = slice(start, start + 256)
@@ -153,20 +197,22 @@ def _similar_in_bucket(band: int, rows: pa.Table) -> Iterator[tuple[np.ndarray,
         a, b = np.nonzero(near)
         a += start
         first = ~(bands[a, :band] == bands[b, :band]).any(1)
-        yield ids[a[first]], ids[b[first]]
+        a, b = a[first], b[first]
+        similar = _finely_similar(fine, a, b)
+        yield ids[a[similar]], ids[b[similar]]
 
 
 def similar_pairs(placed: DataFrame) -> DataFrame:
     """Pairs (u, v) of documents that share a bucket, may be similar and lie in two components.
 
-    ``placed`` has band, key, n (the bucket's size), doc_id, component, sketch and bands. Buckets
+    ``placed`` has band, key, n (the bucket's size), doc_id, component, sketch, fine and bands. Buckets
     of more than a tile are dealt out, and every two tiles of them meet in one place.
     """
     tiles = F.ceil(F.col("n") / TILE_DOCUMENTS).cast("int")
     meeting = (placed.withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
                .withColumn("low", F.least("tile", "other")).withColumn("high", F.greatest("tile", "other"))
-               .select("band", "key", "low", "high", "tile", "doc_id", "component", "sketch", "bands"))
+               .select("band", "key", "low", "high", "tile", "doc_id", "component", "sketch", "fine", "bands"))
     place = ["band", "key", "low", "high"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,11 +239,17 @@ def similar_pairs(placed: DataFrame) -> DataFrame:
     return meeting.repartition(*place).sortWithinPartitions(*place).mapInArrow(search, "u long, v long")
 
 
+def _texts_of(ids: DataFrame, docs: DataFrame, at_most: int) -> DataFrame:
+    """Rows of the documents named by ``ids``, of which there are ``at_most`` so many."""
+    return docs.join(F.broadcast(ids) if at_most <= BROADCAST_DOCUMENTS else ids, "doc_id", "left_semi")
+
+
 def confirmed_links(pairs: DataFrame, docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The pairs (u, v) whose whole shingle sets share ``similarity`` percent of their union."""
     wanted = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
-    if pairs.count() <= BROADCAST_DOCUMENTS // 2:
-        docs = docs.join(F.broadcast(wanted), "doc_id", "left_semi")
+    number = 2 * pairs.count()
+    if number <= BROADCAST_DOCUMENTS:
+        docs = _texts_of(wanted, docs, number)
     texts = docs.select(F.col("doc_id").alias("u"), "text")
     both = (pairs.select("u", "v").join(texts, "u")
             .join(texts.select(F.col("u").alias("v"), F.col("text").alias("other")), "v"))
@@ -255,8 +307,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .withColumn("component", F.coalesce("component", "doc_id")))
     mixed = placed.groupBy("band", "key").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band", "key")
-    apart = placed.join(mixed, ["band", "key"]).join(
-        sole.select("doc_id", "sketch", "bands").dropDuplicates(["doc_id"]), "doc_id")
+    crowded = stored(placed.join(mixed, ["band", "key"]), "crowded")
+    several = crowded.select("doc_id").distinct()
+    fine = fine_sketches(_texts_of(several, docs, several.count())).groupBy("doc_id").agg(
+        F.when(F.count("*") == 1, F.first("fine")).alias("fine"))  # several texts of one id have none in common
+    apart = crowded.join(sole.select("doc_id", "sketch", "bands").dropDuplicates(["doc_id"]), "doc_id").join(
+        fine, "doc_id", "left").withColumn("fine", F.coalesce("fine", F.array_repeat(F.lit(0).cast("long"), FINE_HASHES // 16)))
     rest = stored(similar_pairs(apart).join(tried, ["u", "v"], "left_anti"), "other-pairs")
     found = copies.unionByName(links).unionByName(confirmed_links(rest, docs))
 
