@@ -22,6 +22,7 @@ from ..functions.dates import calendar_year, week_number, week_period
 from ..operators.conform import trips_from_records
 from ..schemas import MAP_BOROUGH, RAW_TRIP_SCHEMA, TRIPS_COLUMNS, TRIPS_SCHEMA
 from ..session import run_dir
+from ..sources.raw import stream_parquet
 from ..sources.tables import append_month
 from ..plans.zones import filter_mappable_zones, load_zones
 from ..operators import conform as _conform
@@ -34,10 +35,7 @@ from .changelog import compact, current_values, write_batch
 def trip_record_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw trip records arriving as Parquet files in ``folder`` (matching ``glob``), fixed schema."""
-    reader = spark.readStream.schema(RAW_TRIP_SCHEMA).option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return stream_parquet(spark, RAW_TRIP_SCHEMA, folder, glob, max_files_per_trigger)
 
 
 def _run(writer, available_now: bool = True) -> None:

@@ -293,3 +293,15 @@ def test_stale_file_months_follow_the_landing_and_load_logs(spark):
         "load_id bigint, feed string, fetched_month string, loaded_at timestamp_ntz, status string")
     assert stale_file_months(landed, loads, "f") == ["2023-02"]
     assert stale_file_months(landed, loads, "g") == ["2023-03"]
+
+
+def test_stream_jobs_read_tables_of_one_file_and_of_many(spark, scratch, small_dir):
+    records = spark.read.parquet(f"{small_dir}/trip_records.parquet")
+    records.repartition(3).write.parquet(f"{scratch}/trip_records.parquet")
+    for folder in (small_dir, scratch):
+        appended = trip_streams.stream_trip_appends_job(spark, folder)
+        assert appended.exceptAll(trips_from_records(records)).isEmpty() and appended.count() == records.count()
+    for table, job in (("request_polls", request_stream.stream_request_changes_job),
+                       ("request_files", request_stream.request_report_rejections_job)):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(1).write.parquet(f"{scratch}/{table}.parquet")
+        assert sorted(map(str, job(spark, scratch).collect())) == sorted(map(str, job(spark, small_dir).collect())) != []
