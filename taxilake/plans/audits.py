@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.dates import month_label, month_start
 from ..schemas import CALENDAR_END, CALENDAR_START
+from ..operators.aggregates import deal_rows
 from ..sources.raw import read_table
 from .zones import load_trips
 
@@ -65,10 +67,14 @@ def late_pickup_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_trip_rows(records: DataFrame) -> DataFrame:
     """Per file month: rows, row values occurring twice or more, and surplus copies.
 
-    Rows are equal when every column is (null equal to null). Copies are counted per task
-    before whole rows are shuffled, so a row repeated millions of times crosses once per task.
+    Rows are equal when every column is (null equal to null). They are dealt over as many tasks as
+    their number needs, so that the distinct rows a task remembers do not grow with the table; a row repeated
+    millions of times takes the memory of one.
     """
-    copies = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # Floating values are left out: zeros and NaNs of different bits are equal, but need not be dealt alike.
+    exact = [f.name for f in records.schema.fields if not isinstance(f.dataType, (T.FloatType, T.DoubleType))]
+    dealt = deal_rows(records, records.count(), *exact)
+    copies = dealt.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return copies.groupBy("file_month").agg(
         F.sum("_copies").alias("num_rows"),
         _count_if(F.col("_copies") >= 2).alias("repeated_groups"),
