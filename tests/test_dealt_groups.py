@@ -7,7 +7,8 @@ from collections import Counter
 
 from taxilake.operators import aggregates
 from taxilake.plans.audits import duplicate_trip_rows
-from taxilake.schemas import RAW_TRIP_SCHEMA
+from taxilake.plans.demand import batch_hourly_reports
+from taxilake.schemas import RAW_TRIP_SCHEMA, TRIPS_COLUMNS, TRIPS_SCHEMA, ZONES_SCHEMA
 
 
 def plan_of(df) -> str:
@@ -28,3 +29,17 @@ def test_duplicate_rows_are_counted_in_as_many_tasks_as_they_need(spark, monkeyp
                         sum(n - 1 for row, n in copies.items() if row[-1] == month)) for month in ("2023-01", "2023-02")}
     assert {row[0]: tuple(row)[1:] for row in found.collect()} == expected
     assert ", 10), REPARTITION_BY_NUM" in plan and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_reports_of_many_requests_are_summed_in_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(aggregates, "TASK_ROWS", 1000)
+    trips = spark.createDataFrame([dict.fromkeys(TRIPS_COLUMNS) | {
+        "pickup_zone_id": 1, "pickup_datetime": dt.datetime(2023, 1, 1 + i % 28, i % 24)} for i in range(200)], TRIPS_SCHEMA)
+    zones = spark.createDataFrame([(1, "a", "Queens", None)], ZONES_SCHEMA)
+    requests = spark.createDataFrame(
+        [(f"desk/{i}.json", dt.datetime(2023, 1, 1), "Queens", f"2023-01-{1 + i:02}", "2023-02-01") for i in range(25)],
+        "path string, modified_at timestamp_ntz, borough string, start_date string, end_date string")
+    found = batch_hourly_reports(requests, trips, zones)
+    totals = dict(found.groupBy("path").sum("num_trips").collect())
+    assert totals == {f"desk/{i}.json": sum(k % 28 >= i for k in range(200)) for i in range(25)}
+    assert ", 9), REPARTITION_BY_NUM" in plan_of(found)
